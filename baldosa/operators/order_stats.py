@@ -56,26 +56,51 @@ def value_positions(
     by: Sequence[str] = (),
     max_bucket: int = 100_000,
     fanout: int = 1024,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct non-null ``(by, value)``.
 
     Columns: the ``by`` columns, ``value``, ``n_value`` (rows holding the
     value), ``below`` (rows of the group with a smaller value) and ``n``
-    (non-null rows of the group).
+    (non-null rows of the group). Each named column expression in ``sums`` is
+    also summed per value (``<name>``), below the value (``below_<name>``) and
+    per group (``total_<name>``).
 
-    Buckets have two levels: ``fanout`` equal-width buckets over the group's
+    When every group has at most ``max_bucket`` distinct values, a window per
+    group orders them directly. Otherwise buckets have two levels: ``fanout`` equal-width buckets over the group's
     range, and, inside a bucket holding more than ``max_bucket`` distinct
     values, ``fanout`` equal-width buckets over that bucket's own range. The
     second level isolates outliers (a placeholder price far above the rest
     only widens the first level), so a group is sorted in up to a million
-    independent pieces. The distinct counts are checkpointed (one job); the
-    rest is lazy.
+    independent pieces. The distinct counts are checkpointed and their widest
+    group measured (two small jobs); the rest is lazy.
     """
     src, keys = _group_keys(df, by)
     x = F.col(value).cast("double")
-    counts = src.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n_value"))
+    extra = dict(sums or {})
+    counts = (
+        src.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("n_value"), *[F.sum(e).alias(k) for k, e in extra.items()])
+    )
     # The passes below read the distinct counts several times; store them once.
     counts = materialize(counts)
+    widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= max_bucket:
+        # Every group is small enough to be ordered in one task.
+        in_group = Window.partitionBy(*keys)
+        before = in_group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        out = counts.select(
+            *keys,
+            value,
+            "n_value",
+            F.coalesce(F.sum("n_value").over(before), F.lit(0)).cast("long").alias("below"),
+            F.sum("n_value").over(in_group).cast("long").alias("n"),
+            *extra.keys(),
+            *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"below_{k}") for k in extra],
+            *[F.sum(k).over(in_group).alias(f"total_{k}") for k in extra],
+        )
+        return out.drop(ALL) if not by else out
 
     def cut(lo, hi):
         b = F.floor((x - lo) / (hi - lo) * fanout).cast("long")
@@ -89,15 +114,15 @@ def value_positions(
     b1 = F.when(F.col("_d1") > max_bucket, cut(F.col("_lo1"), F.col("_hi1"))).otherwise(F.lit(0).cast("long"))
     cur = lvl1.withColumn("_path", F.col("_b0") * fanout + b1).drop("_b0", "_lo1", "_hi1", "_d1")
 
-    buckets = cur.groupBy(*keys, "_path").agg(F.sum("n_value").alias("_bc"))
+    measures = ["n_value", *extra.keys()]
+    buckets = cur.groupBy(*keys, "_path").agg(*[F.sum(m).alias(f"_bc_{m}") for m in measures])
     in_group = Window.partitionBy(*keys)
+    earlier = in_group.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         *keys,
         "_path",
-        F.coalesce(
-            F.sum("_bc").over(in_group.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.sum("_bc").over(in_group).alias("n"),
+        *[F.coalesce(F.sum(f"_bc_{m}").over(earlier), F.lit(0)).alias(f"_off_{m}") for m in measures],
+        *[F.sum(f"_bc_{m}").over(in_group).alias(f"_tot_{m}") for m in measures],
     )
     cur = join_null_safe(cur, buckets, keys + ["_path"], "inner")
     in_bucket = Window.partitionBy(*keys, "_path").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +130,11 @@ def value_positions(
         *keys,
         value,
         "n_value",
-        (F.col("_off") + F.coalesce(F.sum("n_value").over(in_bucket), F.lit(0))).cast("long").alias("below"),
-        F.col("n").cast("long").alias("n"),
+        (F.col("_off_n_value") + F.coalesce(F.sum("n_value").over(in_bucket), F.lit(0))).cast("long").alias("below"),
+        F.col("_tot_n_value").cast("long").alias("n"),
+        *extra.keys(),
+        *[(F.col(f"_off_{k}") + F.coalesce(F.sum(k).over(in_bucket), F.lit(0))).alias(f"below_{k}") for k in extra],
+        *[F.col(f"_tot_{k}").alias(f"total_{k}") for k in extra],
     )
     return out.drop(ALL) if not by else out
 
