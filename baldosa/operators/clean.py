@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baldosa.functions.columns import col, null_if_in, parse_number, recode
-from baldosa.operators.order_stats import exact_median, exact_quantiles, join_null_safe
+from baldosa.operators.order_stats import exact_median, exact_medians, exact_quantiles, join_null_safe
+from baldosa.session import materialize
 
 
 def dedupe_rows(df: DataFrame, key: str = "id", copies_col: str | None = None) -> DataFrame:
@@ -164,16 +165,16 @@ def impute_by_group(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     """Fill with the group median, then with the median of the column as filled so far.
 
     Rows with a null group key form no group and fall to the second step.
+    All columns share one ordering pass per step.
     """
-    out = df
-    for c in cols:
-        keyed = df.where(F.col(by).isNotNull())
-        med = exact_median(keyed, c, [by], name="_gm").drop("n")
-        out = out.join(med, on=by, how="left").withColumn(c, F.coalesce(F.col(c), F.col("_gm"))).drop("_gm")
-    for c in cols:
-        overall = exact_median(out, c, name="_om").drop("n")
-        out = _attach_stats(out, overall, ()).withColumn(c, F.coalesce(F.col(c), F.col("_om"))).drop("_om")
-    return out
+    keyed = df.where(F.col(by).isNotNull())
+    group_med = exact_medians(keyed, cols, [by], suffix="_gm")
+    out = df.join(group_med, on=by, how="left")
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"{c}_gm")) for c in cols}).drop(*[f"{c}_gm" for c in cols])
+    out = materialize(out)
+    overall = exact_medians(out, cols, suffix="_om")
+    out = _attach_stats(out, overall, ())
+    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"{c}_om")) for c in cols}).drop(*[f"{c}_om" for c in cols])
 
 
 def impute_from_peer(df: DataFrame, a: str, b: str) -> DataFrame:

@@ -177,6 +177,19 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str =
     return exact_quantiles(df, value, {name: 0.5}, by)
 
 
+def exact_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "") -> DataFrame:
+    """Exact medians of several columns in one pass: one row per group, one column per input column.
+
+    The columns are stacked into ``(variable, value)`` so a single ordering
+    serves all of them.
+    """
+    long = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(list(by), list(cols), "_var", "_val")
+    med = exact_quantiles(long, "_val", {"_m": 0.5}, [*by, "_var"])
+    keys = list(by)
+    wide = med.groupBy(*keys).pivot("_var", list(cols)).agg(F.first("_m"))
+    return wide.select(*keys, *[F.col(c).alias(f"{c}{suffix}") for c in cols])
+
+
 def mid_ranks(df: DataFrame, value: str, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """Every row with a non-null value gets its mid-rank within its group.
 
