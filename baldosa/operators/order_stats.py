@@ -57,12 +57,14 @@ def value_positions(
     max_bucket: int = 100_000,
     fanout: int = 1024,
     sums: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per distinct non-null ``(by, value)``.
 
     Columns: the ``by`` columns, ``value``, ``n_value`` (rows holding the
     value), ``below`` (rows of the group with a smaller value) and ``n``
-    (non-null rows of the group). Each named column expression in ``sums`` is
+    (non-null rows of the group). With ``weight``, each input row counts as
+    that many rows (a table of value counts). Each named column expression in ``sums`` is
     also summed per value (``<name>``), below the value (``below_<name>``) and
     per group (``total_<name>``).
 
@@ -81,7 +83,10 @@ def value_positions(
     counts = (
         src.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("n_value"), *[F.sum(e).alias(k) for k, e in extra.items()])
+        .agg(
+            (F.sum(weight).cast("long") if weight else F.count(F.lit(1))).alias("n_value"),
+            *[F.sum(e).alias(k) for k, e in extra.items()],
+        )
     )
     # The passes below read the distinct counts several times; store them once.
     counts = materialize(counts)
@@ -145,6 +150,7 @@ def exact_quantiles(
     probs: Mapping[str, float],
     by: Sequence[str] = (),
     positions: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Quantiles by linear interpolation between order statistics.
 
@@ -153,7 +159,7 @@ def exact_quantiles(
     the definition of R's type 7, numpy's default and Spark's ``percentile``.
     One row per group with ``n`` and one column per name in ``probs``.
     """
-    pos = positions if positions is not None else value_positions(df, value, by)
+    pos = positions if positions is not None else value_positions(df, value, by, weight=weight)
     keys = list(by)
     n = F.col("n")
     aggs = [F.max("n").alias("n")]
@@ -177,14 +183,15 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str =
     return exact_quantiles(df, value, {name: 0.5}, by)
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "") -> DataFrame:
+def exact_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "", weight: str | None = None) -> DataFrame:
     """Exact medians of several columns in one pass: one row per group, one column per input column.
 
     The columns are stacked into ``(variable, value)`` so a single ordering
     serves all of them.
     """
-    long = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(list(by), list(cols), "_var", "_val")
-    med = exact_quantiles(long, "_val", {"_m": 0.5}, [*by, "_var"])
+    ids = [*by, *([weight] if weight else [])]
+    long = df.select(*ids, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(ids, list(cols), "_var", "_val")
+    med = exact_quantiles(long, "_val", {"_m": 0.5}, [*by, "_var"], weight=weight)
     keys = list(by)
     wide = med.groupBy(*keys).pivot("_var", list(cols)).agg(F.first("_m"))
     return wide.select(*keys, *[F.col(c).alias(f"{c}{suffix}") for c in cols])
