@@ -97,3 +97,23 @@ def correspondence(cells: DataFrame, row: str, col: str, count: str = "n") -> li
         for lv, m, x in zip(clev, c, cc):
             out.append(("column", str(lv), d + 1, float(x), float(m * x * x / inertia) if inertia > 0 else None, inertia, share))
     return out
+
+
+def burt_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The Burt table of categorical columns as cells ``(a, b, n)``.
+
+    Each complete row emits the pairs of its own categories (Q x Q for Q
+    columns, a constant per row), counted by a grouped aggregation.
+    """
+    complete = df.dropna(subset=list(cols))
+    tokens = F.array(*[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in cols])
+    pairs = complete.select(tokens.alias("t")).select(F.explode("t").alias("a"), F.col("t")).select("a", F.explode("t").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def multiple_correspondence(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
+    """Category coordinates of a multiple correspondence analysis, as the
+    correspondence analysis of the Burt table (rows ``(category, dimension,
+    coordinate, contribution, inertia, share)``)."""
+    rows = correspondence(burt_cells(df, cols), "a", "b")
+    return [(level, dim, coord, contrib, inertia, share) for kind, level, dim, coord, contrib, inertia, share in rows if kind == "row"]

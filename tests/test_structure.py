@@ -79,3 +79,44 @@ def test_pca_and_correspondence_against_numpy(spark):
     e = n.sum(1, keepdims=True) * n.sum(0, keepdims=True) / n.sum()
     chi2 = ((n - e) ** 2 / e).sum()
     assert rows[0][5] == pytest.approx(chi2 / n.sum())
+
+
+def _naive_average_linkage(pts):
+    """Textbook average linkage over single points (for comparison)."""
+    clusters = {i: [i] for i in range(len(pts))}
+    d = np.linalg.norm(pts[:, None] - pts[None, :], axis=2)
+    heights = []
+    while len(clusters) > 1:
+        keys = list(clusters)
+        best = None
+        for x in range(len(keys)):
+            for y in range(x + 1, len(keys)):
+                a, b = clusters[keys[x]], clusters[keys[y]]
+                v = d[np.ix_(a, b)].mean()
+                if best is None or v < best[0]:
+                    best = (v, keys[x], keys[y])
+        v, a, b = best
+        clusters[a] = clusters[a] + clusters.pop(b)
+        heights.append(v)
+    return heights
+
+
+def test_linkage_on_single_points_is_exact():
+    from baldosa.operators import hierarchy as Hc
+
+    rng = np.random.default_rng(7)
+    pts = rng.normal(size=(25, 2))
+    merges = Hc.link(np.ones(25), pts, "average")
+    assert [m[3] for m in merges] == pytest.approx(_naive_average_linkage(pts))
+    labels = Hc.cut(merges, 25, 4)
+    assert sorted(set(labels)) == [1, 2, 3, 4]
+
+
+def test_hierarchical_labels_every_row(spark):
+    from baldosa.operators import hierarchy as Hc
+
+    df, pts = _points(spark, n=60)
+    labelled, merges = Hc.hierarchical(df, ["a", "b", "c"], "id", 3, "ward", leaves=500)
+    sizes = sorted(r["count"] for r in labelled.groupBy("cluster").count().collect())
+    assert sizes == [20, 20, 24]
+    assert len(merges) == len(np.unique(pts, axis=0)) - 1
