@@ -116,4 +116,10 @@ def multiple_correspondence(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
     correspondence analysis of the Burt table (rows ``(category, dimension,
     coordinate, contribution, inertia, share)``)."""
     rows = correspondence(burt_cells(df, cols), "a", "b")
-    return [(level, dim, coord, contrib, inertia, share) for kind, level, dim, coord, contrib, inertia, share in rows if kind == "row"]
+    # Only J - Q dimensions carry inertia; the rest are numerical zeros.
+    top = max((r[5] for r in rows), default=0.0)
+    return [
+        (level, dim, coord, contrib, inertia, share)
+        for kind, level, dim, coord, contrib, inertia, share in rows
+        if kind == "row" and inertia > 1e-10 * top
+    ]
