@@ -249,12 +249,16 @@ def exclude_where(df: DataFrame, predicate) -> DataFrame:
 
 
 def filter_segment(df: DataFrame, equals: Mapping[str, object] | None = None, within: Mapping[str, Sequence] | None = None) -> DataFrame:
-    """AND of exact equalities and IN-lists; a null in a tested column drops the row."""
+    """AND of exact equalities and IN-lists; a null in a tested column drops the row.
+
+    Plain comparisons (a null result drops the row in a filter) so that the
+    predicates reach the Parquet scan.
+    """
     cond = F.lit(True)
     for c, v in (equals or {}).items():
-        cond = cond & F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+        cond = cond & (F.col(c) == F.lit(v))
     for c, vs in (within or {}).items():
-        cond = cond & F.coalesce(F.col(c).isin(*vs), F.lit(False))
+        cond = cond & F.col(c).isin(*vs)
     return df.where(cond)
 
 

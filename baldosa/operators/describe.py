@@ -149,12 +149,12 @@ def top_k_with_other(df: DataFrame, column: str, k: int, other_label: str = "Otr
 def top_categories(df: DataFrame, column: str, n: int, count_name: str = "rows") -> DataFrame:
     """The ``n`` most frequent non-null levels, ties by level text; rank 1..n.
 
-    The level counts are a partial aggregation; the top-n cut is a
-    ``TakeOrderedAndProject`` over the level table.
+    Level counts are a partial aggregation; the cut is a distributed top-n
+    (``orderBy`` + ``limit``), so only n rows are ever ranked together.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).cast("long").alias(count_name))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(count_name), F.col(column))).cast("int"))
-    return ranked.where(F.col("rank") <= n)
+    top = counts.orderBy(F.desc(count_name), F.col(column)).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(count_name), F.col(column))).cast("int"))
 
 
 def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
