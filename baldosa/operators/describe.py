@@ -26,7 +26,7 @@ from baldosa.operators.order_stats import (
 def unpivot_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: str = "variable", value: str = "value") -> DataFrame:
     """Long table ``(by..., variable, value)`` with every value as double; nulls kept."""
     src = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
-    return src.unpivot(list(by) or [], list(cols), name, value) if by else src.unpivot([], list(cols), name, value)
+    return src.unpivot(list(by), list(cols), name, value)
 
 
 def count_where(df: DataFrame, by: Sequence[str] = (), **measures) -> DataFrame:
