@@ -277,3 +277,23 @@ def position_in_source(df: DataFrame, partition_by: Sequence[str], order_by: Seq
     """Number rows within equal ``partition_by`` values in source order (1 = first)."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(w))
+
+
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean")
+
+
+def select_numeric(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Numeric and boolean columns (plus ``keep``), chosen from the schema."""
+    cols = [c for c, t in df.dtypes if c in keep or t in NUMERIC_TYPES or t.startswith("decimal")]
+    return df.select(*cols)
+
+
+def one_hot(df: DataFrame, column: str, levels: Sequence, prefix: str | None = None, drop_first: bool = False) -> DataFrame:
+    """0/1 indicator columns over the given sorted levels; a null or unlisted value gives all zeros.
+
+    The level list is fitted once (for example on training rows) and applied
+    to every frame, so train and test get the same columns.
+    """
+    prefix = prefix if prefix is not None else f"{column}_"
+    kept = list(levels)[1:] if drop_first else list(levels)
+    return df.withColumns({f"{prefix}{i}": F.coalesce(F.col(column) == F.lit(v), F.lit(False)).cast("double") for i, v in enumerate(kept)})

@@ -173,3 +173,11 @@ def test_contingency_includes_zero_cells(spark):
     df = spark.createDataFrame([("x", "p"), ("x", "q"), ("y", "p"), (None, "q")], "a string, b string")
     cells = {(r["a"], r["b"]): r["n"] for r in D.contingency(df, "a", "b").collect()}
     assert cells == {("x", "p"): 1, ("x", "q"): 1, ("y", "p"): 1, ("y", "q"): 0}
+
+
+def test_one_hot_and_numeric_selection(spark):
+    df = spark.createDataFrame([(1, "b", True, "x"), (2, None, False, "y"), (3, "z", None, "z")], "id int, g string, flag boolean, t string")
+    out = C.one_hot(df, "g", ["a", "b"], prefix="g_")
+    assert {r["id"]: (r["g_0"], r["g_1"]) for r in out.collect()} == {1: (0.0, 1.0), 2: (0.0, 0.0), 3: (0.0, 0.0)}
+    assert C.one_hot(df, "g", ["a", "b"], prefix="g_", drop_first=True).columns[-1] == "g_0"
+    assert C.select_numeric(df).columns == ["id", "flag"]
