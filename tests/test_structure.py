@@ -120,3 +120,11 @@ def test_hierarchical_labels_every_row(spark):
     sizes = sorted(r["count"] for r in labelled.groupBy("cluster").count().collect())
     assert sizes == [20, 20, 24]
     assert len(merges) == len(np.unique(pts, axis=0)) - 1
+
+
+def test_gap_statistic_finds_planted_clusters(spark):
+    df, _ = _points(spark, n=90)
+    rows = K.gap_statistic(df, "id", ["a", "b", "c"], k_max=5, refs=5, starts=5, ref_starts=3)
+    chosen = [r[0] for r in rows if r[5]]
+    assert chosen == [3]
+    assert rows[0][1] > rows[2][1]
