@@ -42,6 +42,7 @@ BIRTH_YEAR_PLACEHOLDER = 1910
 
 
 def books_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """The book catalogue with each entry's file and row position."""
     return read_in_source_order(spark, root, "books")
 
 
@@ -52,11 +53,13 @@ def first_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_books(spark: SparkSession, root: str) -> DataFrame:
+    """The first catalogue entry of each book id, all its columns unchanged."""
     cols = ["id_libro", "titulo", "autor", "genero", "editorial", "anio_edicion", "rating_value", "rating_count"]
     return first_books(spark, root).select(*cols)
 
 
 def copy_book_from_donor(spark: SparkSession, root: str) -> DataFrame:
+    """Entries whose '<id>-2' duplicate exists take title, author and genre from the first such donor."""
     books = books_in_order(spark, root)
     out = C.copy_from_donor(books, "id_libro", ["titulo", "autor", "genero"], "-2", ("_file", "_row"))
     return out.select("id_libro", "titulo", "autor", "genero")
@@ -70,6 +73,7 @@ def clean_readers(readers: DataFrame) -> DataFrame:
 
 
 def clean_reader_birth_years(spark: SparkSession, root: str) -> DataFrame:
+    """Birth years with the 1910 placeholder nulled and nulls filled with the median year."""
     return clean_readers(read_table(spark, root, "readers")).select("id_lector", "nacimiento")
 
 
@@ -82,10 +86,12 @@ def with_book_numbers(books: DataFrame) -> DataFrame:
 
 
 def coerce_book_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Edition year parsed as a number (median-filled) and rating value mean-filled, per entry."""
     return with_book_numbers(read_table(spark, root, "books")).select("id_libro", "anio", "rating_value")
 
 
 def recode_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Each entry's genre and its canonical spelling under one fixed mapping."""
     books = read_table(spark, root, "books")
     return books.select("id_libro", "genero", recode("genero", GENRE_MAP).alias("generolit"))
 
@@ -113,11 +119,13 @@ def book_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edition_year_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """First entry per book with its edition year cut into equal-frequency deciles."""
     years = book_years(spark, root).select("id_libro", "anio")
     return decile_labels(years, "anio", "anio_edicion_rango")
 
 
 def genre_level_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Recoded genre levels in binary text order with their 0-based code and entry count."""
     books = read_table(spark, root, "books")
     genres = books.select(F.coalesce(recode("genero", GENRE_MAP), F.lit(UNKNOWN_GENRE)).alias("generolit"))
     counts = genres.groupBy("generolit").agg(F.count(F.lit(1)).cast("long").alias("n"))
@@ -126,11 +134,13 @@ def genre_level_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The 'reader--book' identifier of each pending pair."""
     pending = read_table(spark, root, "ratings_pending")
     return pending.select(composite_key(["id_lector", "id_libro"]).alias("id"), "id_lector", "id_libro")
 
 
 def lowercase_book_text(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased title, author and publisher keys of every entry."""
     books = read_table(spark, root, "books")
     return books.select(
         "id_libro",
@@ -148,6 +158,7 @@ def star_join(ratings: DataFrame, readers: DataFrame, books: DataFrame) -> DataF
 
 
 def rating_star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Training ratings widened with their reader and the first entry of their book."""
     out = star_join(read_table(spark, root, "ratings"), read_table(spark, root, "readers"), first_books(spark, root))
     return out.select(
         "id_lector", "id_libro", "label", "reader_genero", "nacimiento", "titulo", "autor", "generolit", "editorial", "rating_value"
@@ -155,15 +166,18 @@ def rating_star_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restrict_to_pending(ratings: DataFrame, pending: DataFrame) -> DataFrame:
+    """Ratings of readers who also have pending pairs."""
     return ratings.join(pending.select("id_lector"), "id_lector", "left_semi")
 
 
 def restrict_to_pending_readers(spark: SparkSession, root: str) -> DataFrame:
+    """Training ratings kept only for readers who also have pairs to predict."""
     out = restrict_to_pending(read_table(spark, root, "ratings"), read_table(spark, root, "ratings_pending"))
     return out.select("id_lector", "id_libro", "label")
 
 
 def reader_key_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Every reader id tagged as training only, pending only or both, with row counts."""
     train = read_table(spark, root, "ratings").groupBy("id_lector").agg(F.count(F.lit(1)).alias("train_rows"))
     test = read_table(spark, root, "ratings_pending").groupBy("id_lector").agg(F.count(F.lit(1)).alias("test_rows"))
     both = train.join(test, "id_lector", "full_outer").fillna({"train_rows": 0, "test_rows": 0})
@@ -191,11 +205,13 @@ def text_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_titles(spark: SparkSession, root: str, n: int = 1500) -> DataFrame:
+    """The n titles with the most training ratings, ranked (ties by text)."""
     rows = text_rows(spark, root)
     return D.top_categories(rows, "titulo_low", n, "rows").select("titulo_low", "rows", "rank")
 
 
 def label_rate_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Like rate per reader and genre, plus the fill value for unseen keys."""
     train = genre_rows(spark, root)
     rates = E.rate_table(train, ["id_lector", "generolit"])
     fill = rates.agg(
@@ -210,10 +226,12 @@ def label_rate_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_affinity_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Like-minus-dislike affinity of each reader for each genre, weighted by the genre's share of the reader's rows."""
     return E.affinity_table(genre_rows(spark, root), "id_lector", "generolit")
 
 
 def own_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """For each training and pending row, the reader's affinity for that row's genre (0 when unseen)."""
     train = genre_rows(spark, root, "ratings")
     test = genre_rows(spark, root, "ratings_pending")
     aff = E.affinity_table(train, "id_lector", "generolit").select("id_lector", "generolit", F.col("affinity").alias("own_affinity"))
@@ -226,6 +244,7 @@ def own_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reader_genre_rate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Dense reader x genre like-rate profile (0 where the reader has no rows of a genre)."""
     train = genre_rows(spark, root)
     rates = E.rate_table(train, ["id_lector", "generolit"])
     levels = train.where(F.col("generolit").isNotNull()).select("generolit").distinct()
@@ -233,6 +252,7 @@ def reader_genre_rate_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reader_top_rate_profile(spark: SparkSession, root: str, n: int = 1500) -> DataFrame:
+    """Dense reader x title like-rate profile over the 1500 most rated titles."""
     train = text_rows(spark, root)
     levels = D.top_categories(train, "titulo_low", n).select("titulo_low")
     kept = train.join(F.broadcast(levels), "titulo_low", "left_semi")
@@ -241,6 +261,7 @@ def reader_top_rate_profile(spark: SparkSession, root: str, n: int = 1500) -> Da
 
 
 def reader_genre_affinity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Dense reader x genre affinity profile (0 where absent)."""
     train = genre_rows(spark, root)
     aff = E.affinity_table(train, "id_lector", "generolit")
     levels = train.where(F.col("generolit").isNotNull()).select("generolit").distinct()
@@ -254,6 +275,7 @@ def capped_affinity(train: DataFrame, column: str, n: int) -> tuple[DataFrame, D
 
 
 def reader_top_affinity_profile(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
+    """Dense reader x author affinity profile over the 500 most rated authors; N counts all rows."""
     train = text_rows(spark, root)
     aff, levels = capped_affinity(train, "autor_low", n)
     return E.dense_profile(aff, train, levels, "id_lector", "autor_low", "affinity")
@@ -273,16 +295,19 @@ def profile_pca_scores(train: DataFrame, readers: DataFrame, column: str, k: int
 
 
 def all_readers(spark: SparkSession, root: str) -> DataFrame:
+    """Every reader id of the training and pending tables."""
     return read_table(spark, root, "ratings").select("id_lector").unionByName(
         read_table(spark, root, "ratings_pending").select("id_lector")
     ).distinct()
 
 
 def affinity_profile_pca(spark: SparkSession, root: str) -> DataFrame:
+    """First weighted principal-component score of readers' publisher affinity profiles."""
     return profile_pca_scores(text_rows(spark, root), all_readers(spark, root), "editorial_low", 1)
 
 
 def top_affinity_profile_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Two weighted principal-component scores of readers' capped title affinity profiles."""
     return profile_pca_scores(text_rows(spark, root), all_readers(spark, root), "titulo_low", 2, cap=1500)
 
 
@@ -331,6 +356,7 @@ def label_count_frame(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def label_count_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training and pending rows with the fourteen label-count columns of the preference model."""
     ratings = read_table(spark, root, "ratings")
     pending = read_table(spark, root, "ratings_pending")
     # The book table and training rows feed fourteen count columns: store them once.

@@ -28,6 +28,7 @@ CITY = "Ciudad Capital"
 
 
 def listings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw listings table."""
     return read_table(spark, root, "listings")
 
 
@@ -79,6 +80,7 @@ def enrich(df: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
 
 
 def with_unit_prices(df: DataFrame) -> DataFrame:
+    """Adds standard area and price per standard, total and covered square metre."""
     std = standard_area("surface_total", "surface_covered")
     return df.withColumn("superficie_estandar", std).withColumns(
         {
@@ -112,6 +114,7 @@ def district_price_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fifteen descriptive statistics per numeric column of the cleaned listings."""
     return D.profile(clean(listings(spark, root)), NUMERIC)
 
 
@@ -131,23 +134,28 @@ def listing_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_flags(spark: SparkSession, root: str) -> DataFrame:
+    """0/1 flags for the feature words found in each description."""
     raw = listings(spark, root)
     return raw.select("id", *[keyword_flag("description", w).alias(w) for w in LISTING_KEYWORDS])
 
 
 def keyword_flag_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of listings mentioning each feature word."""
     return D.flag_frequencies(keyword_flags(spark, root), LISTING_KEYWORDS, name="word")
 
 
 def neighbourhood_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Listings per neighbourhood with share and rank."""
     return D.frequency_table(listings(spark, root), "l3")
 
 
 def top_neighbourhoods_with_other(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """The six most frequent neighbourhoods plus one remainder row."""
     return D.top_k_with_other(listings(spark, root), "l3", k)
 
 
 def neighbourhood_cumulative_share(spark: SparkSession, root: str) -> DataFrame:
+    """Running share of listings over neighbourhoods ordered by frequency."""
     freq = neighbourhood_frequency(spark, root)
     # The frequency table has one row per neighbourhood, not per listing.
     running = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
@@ -156,34 +164,41 @@ def neighbourhood_cumulative_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_districts(spark: SparkSession, root: str) -> DataFrame:
+    """District and zone of each listing by exact neighbourhood name."""
     raw = listings(spark, root).select("id", "l3")
     return enrich(raw, read_table(spark, root, "neighbourhoods")).select("id", "l3", "barrio_corregido", "comuna", "zona")
 
 
 def district_zone_contingency(spark: SparkSession, root: str) -> DataFrame:
+    """Property type by zone counts with zero cells, margins and shares."""
     raw = listings(spark, root).select("id", "l3", "property_type")
     with_zone = enrich(raw, read_table(spark, root, "neighbourhoods"))
     return D.contingency(with_zone, "property_type", "zona")
 
 
 def expand_contingency_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per counted case of the property type by zone table."""
     cells = district_zone_contingency(spark, root)
     return D.expand_contingency(cells, ["property_type", "zona"], "n", "copy")
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations of the numeric columns on complete cleaned rows."""
     return D.correlation_matrix(clean(listings(spark, root)), NUMERIC)
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Right-closed equal-width price bins (Sturges' count) of the cleaned listings."""
     return D.histogram(clean(listings(spark, root)), "price")
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of total area per property type."""
     return D.box_stats(listings(spark, root), "surface_total", ["property_type"])
 
 
 def coordinate_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of swapped-back coordinates on a 25 x 25 grid over the city."""
     swapped = listings(spark, root).select(F.col("lon").alias("latitude"), F.col("lat").alias("longitude"))
     return D.density_grid(swapped, "latitude", "longitude", (-34.75, -34.50), (-58.55, -58.30), 25, ("lat_bin", "lon_bin"))
 
@@ -192,15 +207,18 @@ def coordinate_density_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct ad content with its lowest id and number of copies."""
     out = C.dedupe_rows(listings(spark, root), "id", copies_col="copies")
     return out.select("id", "l3", "price", "created_on", F.col("copies").cast("long"))
 
 
 def swap_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Latitude and longitude exchanged back."""
     return C.swap_columns(listings(spark, root), "lat", "lon").select("id", "lat", "lon")
 
 
 def enforce_area_order(spark: SparkSession, root: str) -> DataFrame:
+    """Covered and total area exchanged where covered exceeds total."""
     return C.enforce_order(listings(spark, root), "surface_covered", "surface_total").select("id", "surface_total", "surface_covered")
 
 
@@ -218,31 +236,37 @@ def patch_listing_cells(spark: SparkSession, root: str, patches: list[tuple] | N
 
 
 def impute_coordinates_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Missing coordinates filled with the neighbourhood, then the overall median."""
     swapped = C.swap_columns(listings(spark, root).select("id", "l3", "lat", "lon"), "lat", "lon")
     return C.impute_by_group(swapped, ["lat", "lon"], "l3").select("id", "lat", "lon")
 
 
 def impute_area_by_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Missing covered area filled as total times the median covered/total ratio."""
     raw = listings(spark, root).select("id", "surface_covered", "surface_total")
     return C.impute_by_ratio(raw, "surface_covered", "surface_total").select("id", "surface_covered", "surface_total")
 
 
 def impute_area_from_peer(spark: SparkSession, root: str) -> DataFrame:
+    """Each missing area filled from the other area column."""
     raw = listings(spark, root).select("id", "surface_covered", "surface_total")
     return C.impute_from_peer(raw, "surface_covered", "surface_total")
 
 
 def impute_room_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rooms, bedrooms and bathrooms filled by the ordered rules."""
     raw = listings(spark, root).select("id", "rooms", "bedrooms", "bathrooms")
     return C.impute_room_counts(raw)
 
 
 def unit_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Standard area and price per standard, total and covered m2 of each listing."""
     raw = listings(spark, root).select("id", "price", "surface_total", "surface_covered")
     return with_unit_prices(raw).select("id", "superficie_estandar", "precio_m2", "precio_m2_total", "precio_m2_cubierta")
 
 
 def log_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Natural logarithms of price and areas (null for non-positive values)."""
     raw = listings(spark, root)
     return raw.select(
         "id",
@@ -253,6 +277,7 @@ def log_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def equal_width_bins(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Cleaned prices cut into five right-closed equal-width bins."""
     cleaned = clean(listings(spark, root)).select("id", "price")
     return D.bin_equal_width(cleaned, "price", k, "bin")
 
@@ -275,12 +300,14 @@ def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """z-scores of the cleaned numeric columns (sample standard deviation)."""
     cleaned = clean(listings(spark, root))
     out = standardize(cleaned, NUMERIC)
     return out.select("id", *[f"z_{c}" for c in NUMERIC])
 
 
 def reference_price_lookup(spark: SparkSession, root: str, default: float = DEFAULT_PRICE_M2) -> DataFrame:
+    """Published price per m2 of each listing's neighbourhood, 1630 on a miss."""
     raw = listings(spark, root).select("id", "l3")
     ref = read_table(spark, root, "reference_prices").select(F.col("barrio").alias("l3"), F.col("precio_m2").alias("_ref"))
     joined = raw.join(ref, "l3", "left")
@@ -298,6 +325,7 @@ MODELLED_TYPES = ["Casa", "Departamento", "Cochera"]
 
 
 def sale_segment_rows(df: DataFrame) -> DataFrame:
+    """Dollar sale ads of houses, flats and garages in the city, outside the excluded neighbourhoods."""
     seg = C.filter_segment(
         df,
         equals={"ad_type": "Propiedad", "currency": "USD", "l2": CITY, "operation_type": "Venta"},
@@ -307,10 +335,12 @@ def sale_segment_rows(df: DataFrame) -> DataFrame:
 
 
 def sale_segment(spark: SparkSession, root: str) -> DataFrame:
+    """The modelled market segment of the raw listings."""
     return sale_segment_rows(listings(spark, root)).select("id", "l3", "property_type", "price")
 
 
 def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose swapped-back coordinates fall outside the city's range, with the reason."""
     raw = listings(spark, root).select("id", F.col("lon").alias("latitude"), F.col("lat").alias("longitude"))
     lat_bad = (F.col("latitude") > -34) | (F.col("latitude") < -35)
     lon_bad = (F.col("longitude") > -58) | (F.col("longitude") < -59)
@@ -321,11 +351,13 @@ def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exclude_expensive_m2(spark: SparkSession, root: str, cap: float = 15000.0) -> DataFrame:
+    """Listings without a price per covered m2 above 15000 (unknown ratios kept)."""
     raw = listings(spark, root).select("id", "price", "surface_covered")
     return C.exclude_where(raw, safe_divide("price", "surface_covered") > cap)
 
 
 def complete_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Listings with every modelled numeric column known."""
     cols = NUMERIC + ["lat", "lon"]
     return C.drop_missing(listings(spark, root).select("id", *cols), cols)
 
@@ -338,6 +370,7 @@ def remove_named_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stack_listing_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Priced and unpriced listings in one table with a source tag."""
     train = listings(spark, root).withColumn("source", F.lit("train"))
     test = read_table(spark, root, "listings_unpriced").withColumn("source", F.lit("test"))
     both = train.unionByName(test, allowMissingColumns=True)
@@ -363,6 +396,7 @@ def neighbourhood_lists(spark: SparkSession, root: str, out: str | None = None)
 
 
 def average_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Mid-ranks of price per standard m2 over the district input."""
     rows = district_input(spark, root).where(F.col("precio_m2").isNotNull()).select("id", "precio_m2")
     return mid_ranks(rows, "precio_m2").select("id", "precio_m2", "rank")
 
@@ -387,10 +421,12 @@ def assign_folds_rows(df: DataFrame, k: int, seed: int, key: list[str]) -> DataF
 
 
 def sample_listings(spark: SparkSession, root: str, n: int = 500, seed: int = 893) -> DataFrame:
+    """Exactly 500 cleaned listings drawn reproducibly for seed 893."""
     return sample_rows(clean(listings(spark, root)), n, seed, ["id"]).select("id", "price", "l3")
 
 
 def holdout_split(spark: SparkSession, root: str, prop: float = 0.8, seed: int = 42) -> DataFrame:
+    """Cleaned listings split into floor(0.8 n) training rows and the rest."""
     return split_holdout(clean(listings(spark, root)).select("id"), prop, seed, ["id"])
 
 

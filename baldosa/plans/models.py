@@ -45,10 +45,12 @@ def _model_rows(rows: DataFrame, model: str, split: str) -> DataFrame:
 
 
 def fitted_models(rows: DataFrame) -> dict[str, M.LinearFit]:
+    """The four price regressions fitted on the training split."""
     return {m: M.fit_ols(_model_rows(rows, m, "train"), MODELS[m][0], MODELS[m][1]) for m in MODELS}
 
 
 def ols_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients, standard errors, t, p and 95% intervals of the price regressions."""
     rows = regression_rows(spark, root)
     out = []
     for model, fit in fitted_models(rows).items():
@@ -58,6 +60,7 @@ def ols_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ols_glance(spark: SparkSession, root: str) -> DataFrame:
+    """R squared, adjusted R squared, sigma, F, log-likelihood, AIC, BIC and deviance per regression."""
     rows = regression_rows(spark, root)
     out = [M.glance_row(fit, model) for model, fit in fitted_models(rows).items()]
     schema = ("model string, n bigint, r2 double, adj_r2 double, sigma double, f double, f_p_value double, "
@@ -66,6 +69,7 @@ def ols_glance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ols_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted values, residuals, leverages and standardised residuals of the training rows."""
     rows = regression_rows(spark, root)
     parts = []
     for model, fit in fitted_models(rows).items():
@@ -90,6 +94,7 @@ def ols_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ols_predict(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout predictions with a 95% mean-response band on the price scale."""
     rows = regression_rows(spark, root)
     parts = []
     for model, fit in fitted_models(rows).items():
@@ -112,6 +117,7 @@ def ols_predict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partial_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Partial residuals of each predictor of the multiple regression."""
     rows = regression_rows(spark, root)
     fit = fitted_models(rows)["multiple"]
     train = _model_rows(rows, "multiple", "train").withColumn("_e", F.col("price") - fit.fitted())
@@ -123,6 +129,7 @@ def partial_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vif(spark: SparkSession, root: str) -> DataFrame:
+    """Variance inflation factors of area, reference price, rooms and bathrooms."""
     rows = regression_rows(spark, root)
     xs = ["superficie_estandar", "precio_m2_ref", "rooms", "bathrooms"]
     train = _model_rows(rows, "multiple", "train")
@@ -130,6 +137,7 @@ def vif(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ols_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Predictors of the multiple regression ranked by absolute t."""
     fit = ols_fit(spark, root).where((F.col("model") == "multiple") & (F.col("term") != M.INTERCEPT))
     ranked = fit.select("term", F.abs("t").alias("importance"))
     # One row per predictor.
@@ -157,10 +165,12 @@ def _classified(rows: DataFrame, xs: list[str], quadratic: bool) -> DataFrame:
 
 
 def linear_discriminant(spark: SparkSession, root: str) -> DataFrame:
+    """Linear discriminant classification of zone from standardised measures."""
     return _classified(zone_rows(spark, root), [f"z_{c}" for c in ZONE_VARS], False)
 
 
 def quadratic_discriminant(spark: SparkSession, root: str) -> DataFrame:
+    """Quadratic discriminant classification of zone with one covariance per class."""
     return _classified(zone_rows(spark, root), [f"z_{c}" for c in ZONE_VARS], True)
 
 
