@@ -17,6 +17,7 @@ LISTING_KEYWORDS = ["luminoso", "reciclado", "expensas", "espectacular", "quinch
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -88,4 +89,5 @@ def normal_density(z: str | Column) -> Column:
 
 
 def bool_to_double(c: str | Column) -> Column:
+    """A boolean column as 0.0/1.0."""
     return col(c).cast("double")

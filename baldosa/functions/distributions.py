@@ -19,14 +19,17 @@ _TINY = 1e-300
 
 
 def norm_cdf(x: float) -> float:
+    """Standard normal CDF."""
     return _NORMAL.cdf(x)
 
 
 def norm_sf(x: float) -> float:
+    """Standard normal upper tail, accurate far in the tail."""
     return 0.5 * math.erfc(x / math.sqrt(2.0))
 
 
 def norm_ppf(p: float) -> float:
+    """Standard normal quantile."""
     return _NORMAL.inv_cdf(p)
 
 
@@ -124,6 +127,7 @@ def t_two_sided_p(t: float, df: float) -> float:
 
 
 def t_cdf(t: float, df: float) -> float:
+    """Student's t CDF."""
     tail = 0.5 * betainc(df / 2.0, 0.5, df / (df + t * t))
     return 1.0 - tail if t > 0 else tail
 
@@ -167,6 +171,7 @@ def chi2_sf(x: float, k: float) -> float:
 
 
 def beta_ppf(q: float, a: float, b: float) -> float:
+    """Quantile of the Beta(a, b) distribution, by bisection."""
     lo, hi = 0.0, 1.0
     for _ in range(200):
         mid = 0.5 * (lo + hi)

@@ -48,6 +48,7 @@ def pca_scores(df: DataFrame, cols: Sequence[str], vecs: np.ndarray, k: int, pre
 
 
 def explained_variance_rows(vals: np.ndarray) -> list[tuple]:
+    """(component, eigenvalue, share, cumulative share, Kaiser rule) per component."""
     total = float(np.sum(vals))
     rows, cum = [], 0.0
     for j, v in enumerate(vals):

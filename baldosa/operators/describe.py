@@ -280,4 +280,5 @@ def density_grid(df: DataFrame, x: str, y: str, x_range: tuple, y_range: tuple,
 
 
 def sturges_bins(n: int) -> int:
+    """Sturges' bin count ceil(log2 n + 1)."""
     return int(math.ceil(math.log2(n) + 1)) if n > 0 else 0

@@ -105,11 +105,13 @@ def _one_row(spark: SparkSession, values: dict, fields: list[str], types: dict |
 
 
 def confusion_stats(df: DataFrame, truth: str, pred: str, positive=1) -> DataFrame:
+    """One row of binary confusion statistics for the positive class."""
     stats = confusion_stats_row(confusion_counts(df, truth, pred, positive))
     return _one_row(df.sparkSession, stats, CONFUSION_STATS_FIELDS)
 
 
 def metrics_from_counts(c: dict) -> dict:
+    """Accuracy, precision, recall and positive-class F1 from TP, FP, TN and FN."""
     tp, fp, fn, n = c["tp"], c["fp"], c["fn"], c["n"]
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
@@ -184,6 +186,7 @@ def break_even(sweep_rows: list) -> tuple:
 
 
 def break_even_threshold(sweep: DataFrame) -> DataFrame:
+    """One row with the interpolated precision-recall crossing of a threshold sweep."""
     rows = [(r["threshold"], r["precision"], r["recall"]) for r in sweep.collect()]
     t, p, r = break_even(rows)
     return sweep.sparkSession.createDataFrame([(t, p, r)], "threshold double, precision double, recall double")
@@ -251,6 +254,7 @@ def regression_metrics(df: DataFrame, truth: str, pred: str) -> DataFrame:
 
 
 def rmse_value(df: DataFrame, truth: str, pred: str) -> float:
+    """Root mean squared error of two columns, as a number."""
     err = F.col(truth) - F.col(pred)
     v = df.agg(F.sqrt(F.avg(err * err))).first()[0]
     return float(v) if v is not None and not math.isnan(v) else None

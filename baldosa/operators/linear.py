@@ -270,5 +270,6 @@ def fit_logistic(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-8, ma
 
 
 def logistic_probability(beta: np.ndarray, xs: Sequence[str]) -> Column:
+    """Fitted probability of class 1 as a column expression."""
     eta = F.lit(float(beta[0])) + sum(F.lit(float(b)) * F.col(x) for b, x in zip(beta[1:], xs))
     return 1.0 / (1.0 + F.exp(-eta))
