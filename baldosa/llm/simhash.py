@@ -7,10 +7,10 @@ segments' bit counts. The Manhattan distance of two such vectors never
 exceeds the number of differing bits, so a range join on the vectors finds
 every pair and a bit comparison then settles it.
 
-The range join works on a grid. The segments form seven groups; vectors at
+The range join works on a grid. The segments form eight groups; vectors at
 Manhattan distance 4 or less differ in at most four groups, so they share a
-grid cell over the other three. Each distinct fingerprint is put into its
-cell on all 35 choices of three groups. Cells with many fingerprints are cut
+grid cell over the other four. Each distinct fingerprint is put into its
+cell on all 70 choices of four groups. Cells with many fingerprints are cut
 into blocks that meet two by two in separate tasks, and a task passes on only
 enough links to keep what it found connected, never all pairs.
 """
@@ -33,7 +33,7 @@ from baldosa.session import materialize
 from baldosa.sources.tables import read_table
 
 SEED = 42
-GROUP_BITS = (10, 10, 10, 10, 8, 8, 8)
+GROUPS = 8
 MAX_BITS = 4
 CELL_BLOCK = 2048
 SWEEP_ROWS = 24
@@ -106,6 +106,19 @@ def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
     return near
 
 
+_GROUP_MASKS = [((1 << 64 // GROUPS) - 1) << (64 // GROUPS * i) for i in range(GROUPS)]
+_GRIDS = list(combinations(range(GROUPS), GROUPS - MAX_BITS))
+
+
+def _in_first_grid(a: np.ndarray, b: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """True where no earlier grid has both fingerprints in one cell: that of their first equal groups."""
+    apart = _count_code(a) ^ _count_code(b)
+    equal = np.column_stack([(apart & np.uint64(m)) == 0 for m in _GROUP_MASKS])
+    equal &= np.cumsum(equal, axis=1) <= GROUPS - MAX_BITS
+    own = np.array([[k in chosen for k in range(GROUPS)] for chosen in _GRIDS])
+    return (equal == own[grid]).all(axis=1)
+
+
 def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect what is connected among the distinct fingerprints of one cell block."""
     found, rest = [], prints
@@ -123,7 +136,11 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[np.ndarray,
 
 
 def _cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Links of the cell blocks in rows sorted by block; a block may span batches."""
+    """Links of the cell blocks in rows sorted by block; a block may span batches.
+
+    A link is left to the first grid that has both ends in one cell: what is
+    connected there needs no link here.
+    """
     held: list[np.ndarray] = []
 
     def links(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -132,7 +149,7 @@ def _cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
         prints = np.ascontiguousarray(rows[:, 4]).view(np.uint64)
         found = []
         for a, n in zip(edges[sizes > SWEEP_ROWS], sizes[sizes > SWEEP_ROWS]):
-            found += _spanning_links(np.unique(prints[a : a + n]), max_bits)
+            found += [(x, y, np.full(len(x), rows[a, 0])) for x, y in _spanning_links(np.unique(prints[a : a + n]), max_bits)]
         small = np.flatnonzero(np.repeat(sizes <= SWEEP_ROWS, sizes))
         block_end = np.repeat(edges + sizes, sizes)
         for step in range(1, SWEEP_ROWS):
@@ -141,10 +158,11 @@ def _cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
                 break
             a, b = prints[small], prints[small + step]
             near = _near(a, b, max_bits)
-            found.append((a[near], b[near]))
+            found.append((a[near], b[near], rows[small[near], 0]))
         if found:
-            a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            a, b, grid = (np.concatenate(x) for x in zip(*found))
+            first = _in_first_grid(a, b, grid)
+            yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in (a, b)], ["a", "b"])
 
     for batch in batches:
         if batch.num_rows:
@@ -165,7 +183,7 @@ def near_fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataF
     ``prints`` has one column of distinct fingerprints. Two that are within
     reach are always connected by a path of returned links, each of which
     joins fingerprints within ``max_bits``. ``max_bits`` is at most 4: beyond
-    that three equal groups are not certain.
+    that four equal groups are not certain.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
@@ -173,11 +191,7 @@ def near_fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataF
     high = F.shiftrightunsigned(f, 1)
     even = F.lit(_EVEN)
     counts = f.bitwiseOR(high).bitwiseAND(even).bitwiseOR(F.shiftleft(f.bitwiseAND(high).bitwiseAND(even), 1))
-    groups, low = [], 0
-    for width in GROUP_BITS:
-        groups.append(((1 << width) - 1) << low)
-        low += width
-    masks = [np.uint64(sum(chosen)).astype(np.int64).item() for chosen in combinations(groups, 3)]
+    masks = [np.uint64(sum(_GROUP_MASKS[k] for k in chosen)).astype(np.int64).item() for chosen in _GRIDS]
     cells = F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in masks])
     placed = prints.toDF("f").withColumn("counts", counts).select("f", F.posexplode(cells).alias("grid", "cell"))
     shared = placed.groupBy("grid", "cell").agg(F.count("*").alias("n")).where("n > 1")
