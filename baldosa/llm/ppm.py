@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baldosa.llm.map_texts import id_remainder
@@ -178,18 +178,24 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", block_byte
         F.col("text").cast("string").alias("text"),
     )
     listed = frame.groupBy("block").applyInArrow(_count_block, "block int, kind byte, key long, n long")
-    words, strings = listed.where(F.col("kind") == WORD), listed.where(F.col("kind") == STRING)
-    first_block = F.min(F.when(F.col("n") > 0, F.col("block")))
-    word_totals = words.groupBy("key").agg(F.sum("n").cast("double").alias("value"), first_block.alias("first"))
-    context = F.shiftright("key", 8).bitwiseAND((1 << (8 * SHORTEST)) - 1)
-    string_totals = strings.groupBy("key").agg(F.sum("n").alias("n")).withColumn("context", context)
-    costs = string_totals.groupBy("context").applyInArrow(
-        lambda t: context_costs(t), "key long, value double"
+    same_key = Window.partitionBy("kind", "key")
+    totals = listed.select(
+        "block",
+        "kind",
+        "key",
+        F.sum("n").over(same_key).alias("total"),
+        F.min("block").over(same_key).alias("home"),
+    )
+    # The sums take part in both conditions, so that they stay above the shuffle that both branches share.
+    words = totals.where((F.col("kind") == WORD) | (F.col("total") < 0))
+    strings = totals.where((F.col("kind") == STRING) | (F.col("total") < 0))
+    context = F.shiftright("key", 8).bitwiseAND((1 << (8 * SHORTEST)) - 1).alias("context")
+    distinct_strings = strings.where("block = home").select("key", F.col("total").alias("n"), context)
+    costs = distinct_strings.groupBy("context").applyInArrow(context_costs, "key long, value double")
+    own = ((F.col("block") == F.col("home")) & (F.col("total") > 0)).cast("int").alias("own")
+    known = words.select("block", "kind", "key", F.col("total").cast("double").alias("value"), own).union(
+        strings.join(costs, "key").select("block", "kind", "key", "value", F.lit(0).alias("own"))
     )
-    own = (F.coalesce(F.col("first"), F.lit(-1)) == F.col("block")).cast("int").alias("own")
-    known = (
-        words.select("block", "kind", "key").join(word_totals, "key").select("block", "kind", "key", "value", own)
-    ).union(strings.select("block", "kind", "key").join(costs, "key").select("block", "kind", "key", "value", F.lit(0).alias("own")))
     schema = frame.select("key", "learns").schema
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("log_counts", "double"), ("score", "double"), ("own_words", "long")):
         schema = schema.add(name, kind)
