@@ -1,8 +1,8 @@
 """Language-model scores of documents: prediction by partial matching over bytes.
 
 The model is a trie of byte contexts with the counts of what followed them in
-the training texts. A byte is predicted from the last four bytes; if it never
-followed those, the model escapes to the last three, then two, then to all
+the training texts. A byte is predicted from the last five bytes; if it never
+followed those, the model escapes to the last four, three, two, then to all
 bytes alike. An escape is as likely as the number of different bytes seen in
 the context suggests, and bytes already ruled out by a longer context are
 left out of the shorter ones' counts (symbol exclusion). Every text ends in an
@@ -10,7 +10,7 @@ end mark, which is predicted like a byte. A score is the sum of the logarithms.
 
 Nothing that grows with the corpus is broadcast or held in one place.
 Documents are dealt into blocks of bounded size. A block lists its distinct
-words and five-byte strings with their training counts, the lists are summed
+words and six-byte strings with their training counts, the lists are summed
 by key across blocks, and each block gets back the totals and the costs of
 just its own keys. Both uses of the blocks read one and the same shuffle.
 """
@@ -27,7 +27,7 @@ from baldosa.llm.text_bytes import RangeHasher, TextSlice, find_words, not_space
 from baldosa.session import materialize
 from baldosa.sources.tables import read_table
 
-ORDER = 4
+ORDER = 5
 SHORTEST = 2
 BLOCK_BYTES = 32 << 20
 WORD, STRING = 0, 1
