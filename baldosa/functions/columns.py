@@ -59,8 +59,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text to double when the trimmed text is a decimal number, else null."""
-    trimmed = F.trim(col(c))
+    """Text to double when the text, without white space around it, is a decimal number, else null."""
+    trimmed = F.regexp_replace(col(c), r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 

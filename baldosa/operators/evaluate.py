@@ -233,7 +233,7 @@ def roc_auc(df: DataFrame, truth: str, prob: str, positive=1) -> DataFrame:
         F.coalesce(F.max("total_neg"), F.lit(0)).cast("long").alias("negatives"),
         F.sum(F.col("pos") * mid).alias("_r"),
     )
-    P, Q = F.col("positives"), F.col("negatives")
+    P, Q = F.col("positives").cast("double"), F.col("negatives").cast("double")
     return agg.select(
         "positives",
         "negatives",

@@ -125,7 +125,7 @@ def glance_row(fit: LinearFit, model: str) -> tuple:
 
 
 def vif_values(df: DataFrame, xs: Sequence[str]) -> list[tuple]:
-    """1 / (1 - R_j^2) from the diagonal of the inverse correlation matrix."""
+    """1 / (1 - R_j^2), R_j^2 from the correlations with the other predictors; null where they determine a predictor."""
     rows = df.dropna(subset=list(xs))
     aggs = [F.corr(a, b).alias(f"{i}_{j}") for i, a in enumerate(xs) for j, b in enumerate(xs) if i < j]
     r = rows.agg(*aggs).first()
@@ -134,11 +134,12 @@ def vif_values(df: DataFrame, xs: Sequence[str]) -> list[tuple]:
     for i in range(p):
         for j in range(i + 1, p):
             corr[i, j] = corr[j, i] = r[f"{i}_{j}"]
-    inv = np.linalg.inv(corr)
     out = []
     for j, x in enumerate(xs):
-        r2 = 1 - 1 / inv[j, j]
-        out.append((x, None if r2 >= 1 else float(inv[j, j])))
+        others = [i for i in range(p) if i != j]
+        shared = corr[j, others]
+        r2 = float(shared @ np.linalg.pinv(corr[np.ix_(others, others)], hermitian=True) @ shared)
+        out.append((x, None if r2 >= 1 - 1e-10 else 1 / (1 - r2)))
     return out
 
 

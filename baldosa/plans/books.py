@@ -107,7 +107,7 @@ def decile_labels(df: DataFrame, value: str, out: str, q: int = 10) -> DataFrame
     if row is None or row["n"] is None:
         return df.withColumn(out, F.lit(None).cast("string"))
     edges = sorted({row[f"e{i}"] for i in range(q + 1)})
-    below = sum((F.col(value) > F.lit(e)).cast("int") for e in edges[:-1])
+    below = sum(((F.col(value) > F.lit(e)).cast("int") for e in edges[:-1]), F.lit(0))
     label = F.greatest(below - 1, F.lit(0)).cast("string")
     return df.withColumn(out, F.when(F.col(value).isNotNull(), label))
 

@@ -25,6 +25,7 @@ POINT_VARS = NUMERIC + ["lat", "lon"]
 # Price per m2 used when a neighbourhood has no published reference price.
 DEFAULT_PRICE_M2 = 1630.0
 CITY = "Ciudad Capital"
+FREE_TEXT = ("title", "description")
 
 
 def listings(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +36,7 @@ def listings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean(raw: DataFrame, max_total: float = 5000.0, max_lat: float = -34.0) -> DataFrame:
+def repair(raw: DataFrame, max_total: float = 5000.0, max_lat: float = -34.0, text: bool = True) -> DataFrame:
     """The reports' repair of raw listings.
 
     1. rows equal in every column but ``id`` count once (lowest id kept);
@@ -45,17 +46,24 @@ def clean(raw: DataFrame, max_total: float = 5000.0, max_lat: float = -34.0) ->
     5. null covered area becomes total times the median covered/total ratio,
        null total becomes covered;
     6. rooms, bedrooms and bathrooms are filled by the ordered rules.
+
+    Without ``text``, titles and descriptions are dropped once they have told
+    repeated ads apart.
     """
-    cols = raw.columns
-    out = C.dedupe_rows(raw, "id")
+    cols = [c for c in raw.columns if text or c not in FREE_TEXT]
+    out = C.dedupe_rows(raw, "id").select(*cols)
     out = C.swap_columns(out, "lat", "lon")
     out = out.where((F.col("lat") <= max_lat) & (F.col("surface_total") <= max_total))
     out = C.enforce_order(out, "surface_covered", "surface_total")
     out = C.impute_by_ratio(out, "surface_covered", "surface_total")
     out = out.withColumn("surface_total", F.coalesce(F.col("surface_total"), F.col("surface_covered")))
     out = C.impute_room_counts(out)
-    # Every report reads the cleaned table several times; store it once.
-    return materialize(out.select(*cols))
+    return out.select(*cols)
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    """Repaired listings without their free text, stored once: every report reads them several times."""
+    return materialize(repair(raw, text=False))
 
 
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +73,7 @@ def clean_listings(spark: SparkSession, root: str) -> DataFrame:
     so later jobs (and retried tasks) start from the stored result.
     """
     path = shared_dir(spark, "clean_listings")
-    write_table(clean(listings(spark, root)), path)
+    write_table(repair(listings(spark, root)), path)
     return spark.read.parquet(path)
 
 

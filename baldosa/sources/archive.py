@@ -64,7 +64,7 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType) -> t
     records = archives.mapInPandas(_records, "archive string, member string, line long, raw string")
     # A quoted empty field reads as a marker (Spark would otherwise read it as
     # null, like an unquoted empty field); text columns turn it back into "".
-    options = {"timestampFormat": TIMESTAMP_FORMAT, "dateFormat": DATE_FORMAT, "mode": "PERMISSIVE", "emptyValue": EMPTY}
+    options = {"timestampFormat": TIMESTAMP_FORMAT, "dateFormat": DATE_FORMAT, "mode": "PERMISSIVE", "emptyValue": EMPTY, "escape": '"', "multiLine": True}
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     parsed = records.select(
         "archive",
