@@ -6,6 +6,8 @@ lazy DataFrames, so column pruning and filters reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,11 @@ def read_in_source_order(spark: SparkSession, root: str, name: str) -> DataFrame
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
-    """A header CSV scan with quoted fields; a schema avoids a type-inference pass."""
-    reader = spark.read.option("header", header).option("escape", '"').option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+def table_version(spark: SparkSession, root: str, names: Sequence[str]) -> int:
+    """A number that changes when files of the named tables change: a sum over their paths, sizes and times."""
+    total = 0
+    for name in names:
+        file = [F.col(f"_metadata.file_{what}") for what in ("path", "size", "modification_time")]
+        files = read_table(spark, root, name).select(F.xxhash64(*file).alias("file")).distinct()
+        total += int(files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0] or 0)
+    return total
