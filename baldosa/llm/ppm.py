@@ -30,6 +30,7 @@ from baldosa.sources.tables import read_table
 ORDER = 5
 SHORTEST = 2
 BLOCK_BYTES = 32 << 20
+MERGE_KEYS = 3 << 19
 WORD, STRING = 0, 1
 _END_MARK = 0xFF
 _END_WORD = np.int64(1)
@@ -61,8 +62,12 @@ def _word_keys(part: TextSlice, hasher: RangeHasher) -> tuple[np.ndarray, np.nda
 
 
 def _total(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+    """The distinct keys in order and the sums of their counts."""
+    joined = np.concatenate(keys)
+    order = np.argsort(joined, kind="stable")
+    joined = joined[order]
+    first = np.flatnonzero(np.diff(joined, prepend=joined[:1] - 1)) if len(joined) else order
+    return joined[first], np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else first
 
 
 def _count_block(texts: pa.Table) -> pa.Table:
@@ -79,6 +84,8 @@ def _count_block(texts: pa.Table) -> pa.Table:
             others = np.unique(keys[~learnt])
             found[kind][0].extend([distinct, others])
             found[kind][1].extend([counts, np.zeros(len(others), np.int64)])
+            if sum(map(len, found[kind][0])) > MERGE_KEYS:
+                found[kind] = tuple([x] for x in _total(*found[kind]))
     totals = {kind: _total(*lists) for kind, lists in found.items()}
     kinds = np.repeat(np.array(list(totals), np.int8), [len(k) for k, _ in totals.values()])
     keys, counts = (np.concatenate(x) for x in zip(*totals.values()))
