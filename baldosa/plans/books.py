@@ -7,6 +7,8 @@ of the preference model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -289,9 +291,10 @@ def profile_pca_scores(train: DataFrame, readers: DataFrame, column: str, k: int
         aff, _ = capped_affinity(train, column, cap)
     weights = train.where(F.col("id_lector").isNotNull()).groupBy("id_lector").agg(F.count(F.lit(1)).alias("N"))
     values = aff.select("id_lector", column, "affinity")
-    levels, mu, axes = E.weighted_profile_pca(values, weights, "id_lector", column, "affinity", k)
-    names = [f"{column}_PC{j + 1}" for j in range(k)]
-    return E.profile_scores(values, readers, "id_lector", column, "affinity", levels, mu, axes, names)
+    axes = E.profile_axes(values, weights, "id_lector", column, "affinity", k)
+    scores = E.profile_scores(values, axes, readers, "id_lector", column, "affinity")
+    named = [F.coalesce(F.get("scores", F.lit(j)), F.lit(0.0)).alias(f"{column}_PC{j + 1}") for j in range(k)]
+    return scores.select("id_lector", *named)
 
 
 def all_readers(spark: SparkSession, root: str) -> DataFrame:
@@ -311,6 +314,29 @@ def top_affinity_profile_pca(spark: SparkSession, root: str) -> DataFrame:
     return profile_pca_scores(text_rows(spark, root), all_readers(spark, root), "titulo_low", 2, cap=1500)
 
 
+# Profile fields and how many components each is reduced to.
+RATE_COMPONENTS = {"titulo_low": 20, "autor_low": 20, "editorial_low": 10}
+
+
+def rate_profile_components(spark: SparkSession, root: str) -> DataFrame:
+    """Readers' like rates over titles, authors and publishers as a few component scores each.
+
+    A reader weighs its training rows; one without any has an empty profile.
+    The components hold all but about a thousandth of the variance that as
+    many directions can hold.
+    """
+    train = materialize(text_rows(spark, root).select("id_lector", "label", *RATE_COMPONENTS))
+    weights = train.groupBy("id_lector").agg(F.count(F.lit(1)).alias("N"))
+    readers = materialize(all_readers(spark, root))
+    parts = []
+    for field, k in RATE_COMPONENTS.items():
+        rates = E.rate_table(train, ["id_lector", field])
+        axes = E.profile_axes(rates, weights, "id_lector", field, "rate", k, tolerance=1e-4)
+        scores = E.profile_scores(rates, axes, readers, "id_lector", field, "rate")
+        parts.append(scores.select("id_lector", F.lit(field).alias("field"), F.posexplode("scores").alias("component", "score")))
+    return reduce(DataFrame.unionByName, parts).withColumn("component", F.col("component") + 1)
+
+
 # The key sets of the label-count features, each counted for labels 1 and 0.
 COUNT_KEYS = [
     ["generolit"],
