@@ -33,14 +33,40 @@ def norm_ppf(p: float) -> float:
     return _NORMAL.inv_cdf(p)
 
 
+# Wichura's rational approximations of the normal quantile (AS 241): numerator and
+# denominator, highest power first, for the centre, the tails and the far tails.
+_CENTRE = (
+    [2.509080928730122673e3, 3.343057558358812811e4, 6.726577092700870085e4, 4.592195393154987146e4,
+     1.373169376550946112e4, 1.971590950306551443e3, 1.331416678917843775e2, 3.387132872796366608e0],
+    [5.226495278852854561e3, 2.872908573572194267e4, 3.930789580009271061e4, 2.121379430158659587e4,
+     5.394196021424751108e3, 6.871870074920579083e2, 4.231333070160091125e1, 1.0],
+)
+_TAIL = (
+    [7.7454501427834140764e-4, 2.27238449892691845833e-2, 2.41780725177450611770e-1, 1.27045825245236838258e0,
+     3.64784832476320460504e0, 5.76949722146069140550e0, 4.63033784615654529590e0, 1.42343711074968357734e0],
+    [1.05075007164441684324e-9, 5.47593808499534494600e-4, 1.51986665636164571966e-2, 1.48103976427480074590e-1,
+     6.89767334985100004550e-1, 1.67638483018380384940e0, 2.05319162663775882187e0, 1.0],
+)
+_FAR_TAIL = (
+    [2.01033439929228813265e-7, 2.71155556874348757815e-5, 1.24266094738807843860e-3, 2.65321895265761230930e-2,
+     2.96560571828504891230e-1, 1.78482653991729133580e0, 5.46378491116411436990e0, 6.65790464350110377720e0],
+    [2.04426310338993978564e-15, 1.42151175831644588870e-7, 1.84631831751005468180e-5, 7.86869131145613259100e-4,
+     1.48753612908506148525e-2, 1.36929880922735805310e-1, 5.99832206555887937690e-1, 1.0],
+)
+
+
 def norm_ppf_array(p: np.ndarray) -> np.ndarray:
     """Inverse normal CDF of an array; NaN outside (0, 1)."""
-    out = np.full(len(p), np.nan)
-    inv = _NORMAL.inv_cdf
-    for i, v in enumerate(p):
-        if v is not None and 0.0 < v < 1.0:
-            out[i] = inv(float(v))
-    return out
+    p = np.asarray(p, dtype=float)
+    p = np.where((p > 0) & (p < 1), p, np.nan)
+    q = p - 0.5
+    depth = np.sqrt(-np.log(np.minimum(p, 1 - p)))
+
+    def ratio(table, r):
+        return np.polyval(table[0], r) / np.polyval(table[1], r)
+
+    tail = np.copysign(np.where(depth <= 5, ratio(_TAIL, depth - 1.6), ratio(_FAR_TAIL, depth - 5)), q)
+    return np.where(np.abs(q) <= 0.425, q * ratio(_CENTRE, 0.180625 - q * q), tail)
 
 
 def _beta_cf(a: float, b: float, x: float) -> float:
@@ -235,6 +261,26 @@ def wilcoxon_exact_p(w: float, n_a: int, n_b: int) -> float:
     return min(1.0, 2.0 * p)
 
 
+def shapiro_weights(n: int, squares: float) -> tuple[list[float], float]:
+    """Royston's (1995) weights for more than three ordered values.
+
+    ``squares`` is the sum of the squared normal scores of all ``n`` ranks.
+    Returns the weights of the largest and, above five values, the second
+    largest value (the smallest ones mirror them), and the number that the
+    normal scores of all others are divided by.
+    """
+    u = 1.0 / math.sqrt(n)
+    # Polynomial corrections of the two outermost weights, by rising power of u.
+    corrections = [
+        [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056],
+        [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633],
+    ][: 2 if n > 5 else 1]
+    scores = [norm_ppf((n - i - 0.375) / (n + 0.25)) for i in range(len(corrections))]
+    outer = [m / math.sqrt(squares) + sum(c * u**power for power, c in enumerate(poly)) for m, poly in zip(scores, corrections)]
+    phi = (squares - 2 * sum(m * m for m in scores)) / (1 - 2 * sum(a * a for a in outer))
+    return outer, math.sqrt(phi)
+
+
 def shapiro_wilk(x: np.ndarray) -> tuple[float, float]:
     """Royston's (1995) approximation of the Shapiro-Wilk W and its p-value.
 
@@ -248,25 +294,11 @@ def shapiro_wilk(x: np.ndarray) -> tuple[float, float]:
     if n == 3:
         a = np.array([-math.sqrt(0.5), 0.0, math.sqrt(0.5)])
     else:
-        m = norm_ppf_array((np.arange(1, n + 1) - 0.375) / (n + 0.25))
-        mm = float(np.sum(m * m))
-        u = 1.0 / math.sqrt(n)
-        # Royston's polynomial corrections for the two outermost coefficients.
-        poly_n = [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]
-        poly_n1 = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]
-        c_n = m[-1] / math.sqrt(mm)
-        a_n = c_n + sum(coef * u**k for k, coef in enumerate(poly_n))
-        a = m.copy()
-        if n > 5:
-            c_n1 = m[-2] / math.sqrt(mm)
-            a_n1 = c_n1 + sum(coef * u**k for k, coef in enumerate(poly_n1))
-            phi = (mm - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * a_n**2 - 2 * a_n1**2)
-            a = m / math.sqrt(phi)
-            a[-1], a[-2], a[0], a[1] = a_n, a_n1, -a_n, -a_n1
-        else:
-            phi = (mm - 2 * m[-1] ** 2) / (1 - 2 * a_n**2)
-            a = m / math.sqrt(phi)
-            a[-1], a[0] = a_n, -a_n
+        a = norm_ppf_array((np.arange(1, n + 1) - 0.375) / (n + 0.25))
+        outer, scale = shapiro_weights(n, float(np.sum(a * a)))
+        a = a / scale
+        for i, weight in enumerate(outer):
+            a[i], a[-1 - i] = -weight, weight
     centred = x - x.mean()
     w = float(np.dot(a, x) ** 2 / np.dot(centred, centred))
     w = min(w, 1.0)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baldosa.functions.columns import safe_divide
 from baldosa.operators import clean as C
 from baldosa.operators.order_stats import exact_medians
 from baldosa.plans import listings as L
+from baldosa.plans import price_model
 from baldosa.session import materialize
 
 NO_END = "9999-12-31"
@@ -61,3 +64,61 @@ def market_inventory(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("active"), F.count_if("starts").alias("started"), F.count_if("ends").alias("ended")
     )
     return counts.join(exact_medians(monthly, ["median_m2", "median_days"], ["l3", "month"]), ["l3", "month"], "left")
+
+
+EARTH_RADIUS_KM = 6371.0
+PROPERTY_TYPE = ["es_casa", "es_cochera", "es_depto"]
+
+
+def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    half_lat, half_lon = F.radians(F.col(lat_a) - F.col(lat_b)) / 2, F.radians(F.col(lon_a) - F.col(lon_b)) / 2
+    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(F.pow(F.sin(half_lat), 2) + across)))
+
+
+def value_by_comparables(ads: DataFrame, sold: DataFrame, km: float = 1.0, tolerance: int = 10) -> DataFrame:
+    """Each ad's price from the median price per m2 of priced ads near it.
+
+    Comparable are ads of the same type within ``km`` whose whole square
+    metres differ by at most a ``tolerance``-th of the ad's. Ads meet in cells
+    of latitude, longitude and logarithm of size as wide as these limits, so
+    that each ad looks into its own and the adjacent cells only; the exact
+    conditions follow. Ads without comparables keep null values.
+    """
+    degrees = math.degrees(km / EARTH_RADIUS_KM) * 1.001
+    # Meridians lie closest together at the highest latitude of either table.
+    top = ads.select("lat").unionByName(sold.select("lat")).agg(F.max(F.abs("lat"))).first()[0] or 0.0
+    narrow = max(math.cos(math.radians(min(top + degrees, 90.0))), 1e-6)
+    widths = {"lat": degrees, "lon": min(degrees / narrow, 360.0), "_size": -math.log(1 - 1 / tolerance) * 1.001}
+
+    def placed(df: DataFrame) -> DataFrame:
+        known = df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("surface_total") >= 1))
+        known = known.withColumn("_m2", F.floor("surface_total")).withColumn("_size", F.log("_m2"))
+        return known.withColumns({f"_cell_{c}": F.floor(F.col(c) / width) for c, width in widths.items()})
+
+    cells = [f"_cell_{c}" for c in widths]
+    seekers = placed(ads).select("id", *PROPERTY_TYPE, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("_m2").alias("_own_m2"), *cells)
+    for cell in cells:
+        seekers = seekers.withColumn(cell, F.explode(F.array(F.col(cell) - 1, F.col(cell), F.col(cell) + 1)))
+    offers = placed(sold).select(*PROPERTY_TYPE, "lat", "lon", "_m2", (F.col("price") / F.col("surface_total")).alias("_price_m2"), *cells)
+    near = seekers.join(offers, [*PROPERTY_TYPE, *cells]).where(
+        (F.abs(F.col("_m2") - F.col("_own_m2")) * tolerance <= F.col("_own_m2")) & (distance_km("lat", "lon", "_lat", "_lon") <= km)
+    )
+    found = near.groupBy("id").agg(F.count(F.lit(1)).alias("comparables"), F.median("_price_m2").alias("median_m2"))
+    return ads.select("id", "surface_total").join(found, "id", "left").select(
+        "id",
+        F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
+        "median_m2",
+        (F.col("median_m2") * F.col("surface_total")).alias("price"),
+    )
+
+
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Value every unpriced listing from similar priced ads within a kilometre.
+
+    Houses, garages and flats have comparables; other property types keep a
+    count of 0.
+    """
+    sold, ads, _ = price_model.frames(spark, root)
+    return value_by_comparables(materialize(ads.select("id", "lat", "lon", "surface_total", *PROPERTY_TYPE)), sold)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from baldosa.plans import market
+import numpy as np
+
+from baldosa.plans import market, price_model
 from tests.helpers import assert_same_rows, duck
 
 
@@ -14,3 +16,24 @@ def test_market_inventory_matches_sql(spark, medium):
         after = rows.get((name, month.replace(year=month.year + month.month // 12, month=month.month % 12 + 1)))
         if after:
             assert after["active"] == row["active"] - row["ended"] + after["started"]
+
+
+def test_comparable_sales_match_all_pairs(spark, small):
+    rows = price_model.price_training_frame(spark, small).toPandas()
+    sold, ads = rows[rows.frame == "train"], rows[rows.frame == "test"]
+    got = market.comparable_sales(spark, small).toPandas().set_index("id")
+    assert len(got) == len(ads)
+    lat, lon = np.radians(sold.lat.to_numpy(float)), np.radians(sold.lon.to_numpy(float))
+    for ad in ads.itertuples():
+        a, o = np.radians(float(ad.lat)), np.radians(float(ad.lon))
+        h = np.sin((lat - a) / 2) ** 2 + np.cos(lat) * np.cos(a) * np.sin((lon - o) / 2) ** 2
+        same = (sold.es_casa == ad.es_casa) & (sold.es_cochera == ad.es_cochera) & (sold.es_depto == ad.es_depto)
+        size = np.floor(ad.surface_total)
+        near = sold[same & (2 * 6371 * np.arcsin(np.sqrt(h)) <= 1) & (10 * abs(np.floor(sold.surface_total) - size) <= size)]
+        assert got.comparables[ad.id] == len(near)
+        if len(near):
+            value = (near.price / near.surface_total).median()
+            assert np.isclose(got.median_m2[ad.id], value) and np.isclose(got.price[ad.id], value * ad.surface_total)
+        else:
+            assert np.isnan(got.median_m2[ad.id]) and np.isnan(got.price[ad.id])
+    assert got.comparables.max() > 1
