@@ -126,7 +126,7 @@ def context_costs(strings: pa.Table) -> pa.Table:
         longer = (node, context, seen, np.unique(node, return_index=True)[1])
         last_kinds = kinds[context[node]]
     cost[open_rows] -= np.log10(np.maximum(256 - last_kinds[open_rows], 1))
-    return pa.table({"key": strings["key"], "value": pa.array(cost)})
+    return pa.table({"kind": pa.array(np.full(len(keys), STRING, np.int8)), "key": strings["key"], "value": pa.array(cost)})
 
 
 def _score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -193,15 +193,16 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", block_byte
         F.sum("n").over(same_key).alias("total"),
         F.min("block").over(same_key).alias("home"),
     )
-    # The sums take part in both conditions, so that they stay above the shuffle that both branches share.
+    # All branches share one shuffle of the lists: the sums take part in both conditions, so that these stay above it,
+    # and the left join (each string has its cost) puts no condition below it. Its keys keep the lists where they are.
     words = totals.where((F.col("kind") == WORD) | (F.col("total") < 0))
     strings = totals.where((F.col("kind") == STRING) | (F.col("total") < 0))
     context = F.shiftright("key", 8).bitwiseAND((1 << (8 * SHORTEST)) - 1).alias("context")
     distinct_strings = strings.where("block = home").select("key", F.col("total").alias("n"), context)
-    costs = distinct_strings.groupBy("context").applyInArrow(context_costs, "key long, value double")
+    costs = distinct_strings.groupBy("context").applyInArrow(context_costs, "kind byte, key long, value double")
     own = ((F.col("block") == F.col("home")) & (F.col("total") > 0)).cast("int").alias("own")
     known = words.select("block", "kind", "key", F.col("total").cast("double").alias("value"), own).union(
-        strings.join(costs, "key").select("block", "kind", "key", "value", F.lit(0).alias("own"))
+        strings.join(costs, ["kind", "key"], "left").select("block", "kind", "key", "value", F.lit(0).alias("own"))
     )
     schema = frame.select("key", "learns").schema
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("log_counts", "double"), ("score", "double"), ("own_words", "long")):
