@@ -29,7 +29,7 @@ from baldosa.sources.tables import read_table
 
 ORDER = 5
 SHORTEST = 2
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 20 << 20
 MERGE_KEYS = 3 << 19
 WORD, STRING = 0, 1
 _END_MARK = 0xFF
@@ -129,17 +129,19 @@ def context_costs(strings: pa.Table) -> pa.Table:
     return pa.table({"kind": pa.array(np.full(len(keys), STRING, np.int8)), "key": strings["key"], "value": pa.array(cost)})
 
 
+def _by_key(known: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of one kind in order and their values."""
+    of_kind = known["kind"].to_numpy() == kind
+    keys = known["key"].to_numpy()[of_kind]
+    order = np.argsort(keys)
+    return keys[order], known["value"].to_numpy()[of_kind][order]
+
+
 def _score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
     """The sums of a block's documents over what is known of their words and strings."""
     rows = texts.num_rows
-    tables = {}
-    kinds = known["kind"].to_numpy()
-    for kind in (WORD, STRING):
-        keys, values = known["key"].to_numpy()[kinds == kind], known["value"].to_numpy()[kinds == kind]
-        order = np.argsort(keys)
-        tables[kind] = keys[order], values[order]
-    word_keys, word_counts = tables[WORD]
-    string_keys, string_costs = tables[STRING]
+    word_keys, word_counts = _by_key(known, WORD)
+    string_keys, string_costs = _by_key(known, STRING)
     end_count = word_counts[np.searchsorted(word_keys, _END_WORD)] if rows else 0.0
     sums = np.zeros((rows, 3))
     scores = np.zeros(rows)
