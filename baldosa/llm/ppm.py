@@ -30,6 +30,7 @@ from baldosa.sources.tables import read_table
 ORDER = 5
 SHORTEST = 2
 BLOCK_BYTES = 20 << 20
+SLICE_BYTES = 1 << 20
 MERGE_KEYS = 3 << 19
 WORD, STRING = 0, 1
 _END_MARK = 0xFF
@@ -75,7 +76,7 @@ def _count_block(texts: pa.Table) -> pa.Table:
     block = texts["block"][0].as_py()
     hasher, learns = RangeHasher(), texts["learns"].to_numpy().astype(bool)
     found = {WORD: ([np.array([_END_WORD])], [np.array([learns.sum()])]), STRING: ([], [])}
-    for part in text_slices(texts["text"], lower=True):
+    for part in text_slices(texts["text"], lower=True, size=SLICE_BYTES):
         words, first = _word_keys(part, hasher)
         own = learns[part.start : part.stop]
         for kind, keys, sizes in ((WORD, words, np.diff(first)), (STRING, _strings(part), np.diff(part.offsets))):
@@ -146,7 +147,7 @@ def _score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
     sums = np.zeros((rows, 3))
     scores = np.zeros(rows)
     hasher = RangeHasher()
-    for part in text_slices(texts["text"], lower=True):
+    for part in text_slices(texts["text"], lower=True, size=SLICE_BYTES):
         words, first = _word_keys(part, hasher)
         counts = np.append(word_counts[np.searchsorted(word_keys, words)], 0)
         at = slice(part.start, part.stop)

@@ -38,27 +38,27 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[TextSlice]:
-    """The texts of a column in slices of about SLICE_BYTES; null reads as empty."""
-    if isinstance(column, pa.ChunkedArray):
-        column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+def text_slices(column: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """The texts of a column in slices of about ``size`` bytes; null reads as empty."""
     rows = len(column)
     if not rows:
         return
-    column = pc.cast(column, pa.large_string())
+    lengths = np.asarray(pc.fill_null(pc.binary_length(column), 0)).astype(np.int64)
+    closed = np.append(0, np.cumsum(lengths + 1))
     nothing, line_break = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
-    column = pc.binary_join_element_wise(pc.fill_null(column, nothing), nothing, line_break)
-    _, ends, data = column.buffers()
-    ends = np.frombuffer(ends, np.int64)[column.offset : column.offset + rows + 1]
-    data = np.frombuffer(data, np.uint8)
     start = 0
     while start < rows:
-        stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(closed, closed[start] + size, "right")) - 1
         stop = min(rows, max(start + 1, stop))
-        part = data[ends[start] : ends[stop]]
+        texts = column.slice(start, stop - start)
+        if isinstance(texts, pa.ChunkedArray):
+            texts = pa.concat_arrays(texts.chunks)
+        texts = pc.fill_null(pc.cast(texts, pa.large_string()), nothing)
+        data = pc.binary_join_element_wise(texts, nothing, line_break).buffers()[2]
+        part = np.frombuffer(data, np.uint8)[: closed[stop] - closed[start]]
         if lower:
             part = part + ((part >= 65) & (part <= 90)).view(np.uint8) * np.uint8(32)
-        yield TextSlice(start, stop, part, ends[start : stop + 1] - ends[start])
+        yield TextSlice(start, stop, part, closed[start : stop + 1] - closed[start])
         start = stop
 
 
@@ -109,7 +109,7 @@ class RangeHasher:
     def sums(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ranges of a sequence of 64-bit codes."""
         if len(codes) >= len(self._powers[0]):
-            self._powers = powers(max(len(codes) + 1, SLICE_BYTES + 4096))
+            self._powers = powers(len(codes) * 5 // 4 + 1)
         up, down = self._powers
         total = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * up[: len(codes)], out=total[1:])
