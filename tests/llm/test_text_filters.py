@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from baldosa.llm import license_texts
 from baldosa.llm.decontaminate import find_benchmark_passages, remove_contaminated
 from baldosa.llm.licenses import compile_template, scan_licenses
 from baldosa.llm.line_dedup import remove_repeated_passages
@@ -121,6 +122,58 @@ def test_repeated_passages(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+   in the documentation and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS “AS IS” AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT
+NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission.
+"""
+
+
+def test_licenses_are_compared_to_their_last_word(spark):
+    # The changed words are made up for the test.
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version %s of the License"
+    long = license_texts.GPL_3_0.split("[[end")[0].replace("[[", "").replace("]]", "").replace("{{1-1}}", "https")
+    texts = {
+        MIT: "mit",
+        MIT.replace("OTHER DEALINGS", "OTHER PROFITS"): "",
+        BSD % "": "bsd-2-clause",
+        BSD % ENDORSEMENT: "bsd-3-clause",
+        BSD % ENDORSEMENT.replace("may be used", "must be used"): "",
+        (BSD % "").replace("EVEN IF ADVISED", "UNLESS ADVISED"): "",
+        gpl % 3: "gpl,gpl-3.0",
+        gpl % 2: "gpl,gpl-2.0",
+        long: "gpl,gpl-3.0",
+        long.replace("absolute waiver of all", "absolute waiver of some"): "gpl",
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["license"]["labels"] for r in scan_licenses(docs, ["doc_id"]).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_license_templates(spark):
     texts = {
         1: "Licensed under the Apache License, Version 2.0.",
@@ -128,13 +181,13 @@ def test_license_templates(spark):
         3: "Licensed under some Apache License, Version 2.0",
         4: "All rights reserved. CC BY; cc  by",
         5: None,
-        6: "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        6: MIT,
         7: "",
+        8: MIT[: MIT.index(", including")],
     }
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS)
     got = {r["doc_id"]: r["license"] for r in scan_licenses(docs, ["doc_id"]).collect()}
-    assert [got[i]["labels"] for i in texts] == ["apache-2.0", "apache-2.0", "", "cc-by,reserved", "", "mit", ""]
+    assert [got[i]["labels"] for i in texts] == ["apache-2.0", "apache-2.0", "", "cc-by,reserved", "", "mit", "", ""]
     assert tuple(got[4])[:5] == (7, 3, 0, 5, "cc-by,reserved")
     assert tuple(got[5]) == (0, 0, None, None, "", "", 0.0)
     assert got[1]["score"] == 1.0
