@@ -6,9 +6,10 @@ test passage can't match and are left out (a sparse suffix array). Every test
 suffix is then binary-searched, and hits that continue each other are merged
 into the longest verbatim matches with their places.
 
-Test items are cut into blocks of bounded size. A block is broadcast and all
-documents pass by it once; a benchmark of any size is a chain of such passes
-in one job, without a shuffle of the documents.
+A benchmark of bounded size is broadcast, and all documents pass by it once
+without a shuffle. The passages of a larger one stay in Spark: a bit table of
+fixed size picks the places of the documents that may match, and these are
+joined with the passages.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baldosa.llm.map_texts import let, lower_ascii, map_texts
@@ -31,10 +32,11 @@ WINDOW_WORDS = 10
 ANCHOR_WORDS = 3
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = 20
+_JOIN_FILTER_BITS = 26
 
 
 class TestSuffixes(NamedTuple):
-    """One block of test suffixes, with the hash of each one's first words as its anchor."""
+    """The test suffixes, with the hash of each one's first words as its anchor."""
 
     texts: list[bytes]
     words: np.ndarray
@@ -87,7 +89,7 @@ def _test_block(rows: list) -> TestSuffixes:
 
 
 class _Matcher:
-    """Searches the suffixes of one block in the texts of Arrow batches."""
+    """Searches the test suffixes in the texts of Arrow batches."""
 
     def __init__(self, block, window: int) -> None:
         self.block, self.window = block, window
@@ -149,13 +151,101 @@ class _Matcher:
         new = np.ones(len(hits), bool)
         new[1:] = (hits[1:, :3] != hits[:-1, :3]).any(axis=1) | (hits[1:, 3] > hits[:-1, 3] + 1)
         first = np.flatnonzero(new)
-        end = hits[np.append(first[1:], len(hits))[: len(first)] - 1, 4]
+        end = np.maximum.reduceat(hits[:, 4], first) if len(hits) else hits[:, 4]
         docs = hits[first, 0]
         names = pa.array(tests.names, pa.string()).take(pa.array(hits[first, 1]))
         runs = pa.StructArray.from_arrays([pa.array(hits[first, 3]), pa.array(end), names], ["first_word", "end_word", "item"])
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(docs, np.arange(rows + 1)).astype(np.int32)), runs)
 
 
+def _passage_bits(column: pa.Array) -> list[pa.Array]:
+    """The place of each passage in the bit table."""
+    hasher, bits = RangeHasher(), np.zeros(len(column), np.int64)
+    for part in text_slices(column, lower=True):
+        words = find_words(letters_and_digits(part.data), part.offsets)
+        single = hasher(part.data, words.starts, words.ends)
+        bits[part.start : part.stop] = hasher.sums(single, words.first[:-1], words.first[1:]) >> np.uint64(64 - _JOIN_FILTER_BITS)
+    return [pa.array(bits)]
+
+
+class _Candidates:
+    """Runs of words whose place in the bit table is taken, from the texts of Arrow batches."""
+
+    def __init__(self, table, lengths: list[int]) -> None:
+        self.table, self.lengths = table, lengths
+
+    def __call__(self, column: pa.Array) -> list[pa.Array]:
+        table, hasher = self.table.value, RangeHasher()
+        sizes, begins, passages = np.zeros(len(column), np.int64), [], []
+        for part in text_slices(column, lower=True):
+            words = find_words(letters_and_digits(part.data), part.offsets)
+            if not len(words.starts):
+                continue
+            single = hasher(part.data, words.starts, words.ends)
+            text_end = np.repeat(words.first[1:], np.diff(words.first))
+            places = []
+            for n in self.lengths:
+                at = np.arange(max(0, len(single) - n + 1))
+                at = at[at + n <= text_end[at]]
+                bits = hasher.sums(single, at, at + n) >> np.uint64(64 - _JOIN_FILTER_BITS)
+                at = at[(table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0]
+                places.append(np.column_stack([at, at + n]))
+            places = np.concatenate(places)
+            places = places[np.argsort(places[:, 0], kind="stable")]
+            doc = np.searchsorted(words.first, places[:, 0], "right") - 1
+            sizes[part.start : part.stop] = np.bincount(doc, minlength=part.stop - part.start)
+            begins.append(places[:, 0] - words.first[doc])
+            text, starts, ends = part.data.tobytes(), words.starts, words.ends
+            passages += [b" ".join([text[starts[i] : ends[i]] for i in range(a, b)]).decode() for a, b in places.tolist()]
+        begin = pa.array(np.concatenate(begins) if begins else np.zeros(0, np.int64))
+        runs = pa.StructArray.from_arrays([begin, pa.array(passages, pa.string())], ["begin", "passage"])
+        return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), runs)]
+
+
+def _count_words(column: pa.Array) -> list[pa.Array]:
+    counts = np.zeros(len(column), np.int64)
+    for part in text_slices(column, lower=True):
+        counts[part.start : part.stop] = np.diff(find_words(letters_and_digits(part.data), part.offsets).first)
+    return [pa.array(counts)]
+
+
+def _join_passages(frame: DataFrame, windows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns``, n_words and matches of each text, by a join of its likely passages with the test windows.
+
+    Texts are known by their digest, so rows need no key and equal texts are
+    compared once.
+    """
+    bits = map_texts(windows, _passage_bits, "at long", [], "bit", "passage").select("bit.at")
+    taken = bits.groupBy(F.shiftright("at", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
+    table = np.zeros(1 << (_JOIN_FILTER_BITS - 6), np.uint64)
+    table[taken["cell"].to_numpy()] = taken["bits"].to_numpy().view(np.uint64)
+    lengths = sorted(r["n"] for r in windows.select("n").distinct().collect())
+    candidates = _Candidates(frame.sparkSession.sparkContext.broadcast(table), lengths)
+
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    texts = frame.select(*columns, "text", digest.alias("digest"))
+    near = map_texts(texts, candidates, "runs array<struct<begin long, passage string>>", ["digest"], "near")
+    hits = (
+        near.select("digest", F.inline("near.runs"))
+        .distinct()
+        .join(windows, "passage")
+        .groupBy("digest", "item", (F.col("begin") - F.col("place")).alias("diagonal"), "begin")
+        .agg(F.max(F.col("begin") + F.col("n")).alias("end"))
+    )
+    following = Window.partitionBy("digest", "item", "diagonal").orderBy("begin")
+    matches = (
+        hits.withColumn("run", F.col("begin") - F.row_number().over(following))
+        .groupBy("digest", "item", "diagonal", "run")
+        .agg(F.min("begin").alias("first_word"), F.max("end").alias("end_word"))
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("first_word", "end_word", "item")).alias("matches"))
+    )
+    counted = map_texts(texts, _count_words, "n_words long", [*columns, "digest"], "size")
+    return counted.join(matches, "digest", "left").select(
+        *columns, "size.n_words", F.coalesce("matches", F.array().cast(matches.schema["matches"].dataType)).alias("matches")
+    )
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -171,23 +261,21 @@ def find_benchmark_passages(
     ``n_hit`` counts words inside any of them and ``items`` lists the item ids
     as sorted strings. Null and empty texts have no words, an item with a
     null id counts under the empty id, and repeated rows are judged alike.
-    With an empty benchmark nothing matches.
+    With an empty benchmark nothing matches. Test windows of more than
+    ``block_bytes`` are joined in Spark instead of being broadcast.
     """
     spark = docs.sparkSession
     windows = materialize(test_windows(benchmark, window))
     total = windows.agg(F.sum(F.octet_length("passage") + F.octet_length("item") + 32)).first()[0] or 0
-    blocks = max(1, -(-total // block_bytes))
     columns = [f"c{i}" for i in range(len(keep))]
     frame = docs.select(*[docs[c].alias(k) for c, k in zip(keep, columns)], docs["text"].alias("text"))
-    fields = "n_words long, matches array<struct<first_word long, end_word long, item string>>"
-    passed = []
-    for i in range(blocks):
-        rows = windows.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == i).collect()
-        matcher = _Matcher(spark.sparkContext.broadcast(_test_block(rows)), window)
-        more = ["text"] if i < blocks - 1 else []
-        frame = map_texts(frame, matcher, fields, [*columns, *more, *passed], f"pass{i}")
-        passed.append(f"pass{i}")
-    matches = F.array_sort(F.concat(*[F.col(f"{p}.matches") for p in passed]))
+    if total <= block_bytes:
+        matcher = _Matcher(spark.sparkContext.broadcast(_test_block(windows.collect())), window)
+        fields = "n_words long, matches array<struct<first_word long, end_word long, item string>>"
+        frame = map_texts(frame, matcher, fields, columns, "found").select(*columns, "found.*")
+    else:
+        frame = _join_passages(frame, windows, columns)
+    matches = F.array_sort("matches")
     union = F.aggregate(
         matches,
         F.struct(F.lit(0).cast("long").alias("reach"), F.lit(0).cast("long").alias("hit")),
@@ -198,7 +286,7 @@ def find_benchmark_passages(
         lambda a: a["hit"],
     )
     items = F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item"])))
-    leak = F.struct(F.col("pass0.n_words").alias("n_words"), union.alias("n_hit"), items.alias("items"), matches.alias("matches"))
+    leak = F.struct("n_words", union.alias("n_hit"), items.alias("items"), matches.alias("matches"))
     kept = [(c, k) for c, k in zip(keep, columns) if c != name]
     return frame.select(*[F.col(k).alias(c) for c, k in kept], leak.alias(name))
 

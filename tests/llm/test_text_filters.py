@@ -60,11 +60,15 @@ def test_benchmark_passages(spark, block_bytes):
     assert remove_contaminated(docs.limit(0), benchmark).count() == 0
 
 
-def test_longest_match_and_place(spark):
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_longest_match_and_place(spark, block_bytes):
     words = [f"w{i}" for i in range(30)]
-    docs = spark.createDataFrame([(1, "a b " + " ".join(words[5:25]) + " c")], "doc_id long, text string")
-    found = find_benchmark_passages(docs, spark.createDataFrame([(9, " ".join(words))], "item_id long, text string"), ["doc_id"]).first()
-    assert [tuple(m) for m in found["leak"]["matches"]] == [(2, 22, "9")]
+    texts = [(1, "a b " + " ".join(words[5:25]) + " c"), (2, " ".join(words[:10])), (3, "a b"), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, " ".join(words)), (9, "w0 w1")], "item_id long, text string")
+    found = find_benchmark_passages(docs, benchmark, ["doc_id"], block_bytes=block_bytes).collect()
+    matches = {r["doc_id"]: [tuple(m) for m in r["leak"]["matches"]] for r in found}
+    assert matches == {1: [(2, 22, "9")], 2: [(0, 10, "9")], 3: [], 4: []}
 
 
 def test_quality_counts(spark):
