@@ -46,7 +46,7 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert [r["a"], r["b"], r["c"]] == pytest.approx(list(centres[r["cluster"]]), abs=1e-9)
 
 
-def test_silhouette_equals_brute_force_when_clusters_fit_the_reference(spark):
+def test_silhouette_equals_brute_force(spark):
     df, pts = _points(spark, n=60)
     centres, _ = K.best_kmeans(df, ["a", "b", "c"], 3, starts=3, seed=2)
     labelled = K.assign(df, ["a", "b", "c"], centres)
@@ -66,6 +66,25 @@ def test_silhouette_equals_brute_force_when_clusters_fit_the_reference(spark):
     assert got[None] == pytest.approx(float(np.mean(s)), rel=1e-9)
 
 
+@pytest.mark.parametrize("block_points", [1500, 500_000])
+def test_silhouette_of_a_large_cluster_with_a_frequent_point(spark, block_points):
+    random = np.random.default_rng(5)
+    pts = np.concatenate([random.normal(size=(4000, 2)), np.full((2000, 2), 1.5), random.normal(4, 1, size=(300, 2))])
+    labels = np.repeat([0, 1], [6000, 300])
+    rows = [(int(c), float(a), float(b)) for c, (a, b) in zip(labels, pts)]
+    s = []
+    for own, point in zip(labels, pts):
+        d = np.linalg.norm(pts - point, axis=1)
+        a, b = d[labels == own].sum() / ((labels == own).sum() - 1), d[labels != own].mean()
+        s.append((b - a) / max(a, b))
+    want = {None: (6300, np.mean(s)), 0: (6000, np.mean(s[:6000])), 1: (300, np.mean(s[6000:]))}
+    labelled = spark.createDataFrame(rows, "cluster int, a double, b double")
+    got = {r["cluster"]: (r["n"], r["mean_silhouette"]) for r in K.silhouette(labelled, ["a", "b"], block_points=block_points).collect()}
+    assert got.keys() == want.keys()
+    for c, (n, mean) in want.items():
+        assert got[c] == (n, pytest.approx(mean, rel=1e-7))
+
+
 def test_pca_and_correspondence_against_numpy(spark):
     df, pts = _points(spark)
     corr = P.correlation_of(df, ["a", "b", "c"])
