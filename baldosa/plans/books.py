@@ -381,14 +381,20 @@ def label_count_frame(train: DataFrame, test: DataFrame) -> DataFrame:
     return out
 
 
-def label_count_features(spark: SparkSession, root: str) -> DataFrame:
-    """Training and pending rows with the fourteen label-count columns of the preference model."""
+COUNT_COLUMNS = [f"{'_'.join(k)}_{v}" for k in COUNT_KEYS for v in (1, 0)]
+
+
+def label_count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training and pending rows with their label, book columns and label counts."""
     ratings = read_table(spark, root, "ratings")
     pending = read_table(spark, root, "ratings_pending")
     # The book table and training rows feed fourteen count columns: store them once.
     books = materialize(book_features(spark, root))
     train = materialize(restrict_to_pending(ratings, pending).join(books, "id_libro", "left"))
     test = pending.join(books, "id_libro", "left")
-    out = label_count_frame(train, test)
-    count_cols = [f"{'_'.join(k)}_{v}" for k in COUNT_KEYS for v in (1, 0)]
-    return out.select("frame", "id_lector", "id_libro", *count_cols)
+    return label_count_frame(train, test)
+
+
+def label_count_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training and pending rows with the fourteen label-count columns of the preference model."""
+    return label_count_rows(spark, root).select("frame", "id_lector", "id_libro", *COUNT_COLUMNS)

@@ -21,7 +21,7 @@ def _points(spark, n=120, seed=5):
 
 def test_radius_edges_equal_brute_force(spark):
     df, pts = _points(spark)
-    got = {(r["i"], r["j"]): r["distance"] for r in K.radius_edges(df, "id", ["a", "b", "c"], 0.5, dims=2).collect()}
+    got = {(r["i"], r["j"]): r["distance"] for r in K.radius_edges(df, "id", ["a", "b", "c"], 0.5, box_rows=20).collect()}
     want = {}
     for i in range(len(pts)):
         for j in range(i + 1, len(pts)):
