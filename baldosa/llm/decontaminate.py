@@ -268,7 +268,7 @@ def find_benchmark_passages(
     windows = materialize(test_windows(benchmark, window))
     total = windows.agg(F.sum(F.octet_length("passage") + F.octet_length("item") + 32)).first()[0] or 0
     columns = [f"c{i}" for i in range(len(keep))]
-    frame = docs.select(*[docs[c].alias(k) for c, k in zip(keep, columns)], docs["text"].alias("text"))
+    frame = docs.select(*[docs[f"`{c}`"].alias(k) for c, k in zip(keep, columns)], docs["text"].alias("text"))
     if total <= block_bytes:
         matcher = _Matcher(spark.sparkContext.broadcast(_test_block(windows.collect())), window)
         fields = "n_words long, matches array<struct<first_word long, end_word long, item string>>"

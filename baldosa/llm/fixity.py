@@ -1,51 +1,56 @@
 """Fixity audit of WARC replicas with hash trees.
 
-Records are hashed, and the hashes of all records that start in one range of
-256 KiB make the range's hash, in order of their offsets. Sixteen neighbouring
-ranges make the next level's range, up to a single root over all archives.
-Two replicas are equal if their roots are. Otherwise only the branches whose
-hashes differ are followed down to the records that changed, went missing or
-were added.
+Records are hashed in the order of their offsets and cut into ranges. A range
+begins at a record whose own hash says so, about every 64th, so a lost or
+longer record changes its own range and none of those behind it. The ranges of
+all archives are the leaves of a tree with sixteen branches at each node, up to
+one root. Two replicas are equal if their roots are. Otherwise only the
+branches whose hashes differ are followed down, and the records of the ranges
+found there are matched by their content.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baldosa.session import materialize
 
-RANGE_BITS = 18
+RANGE_RECORDS = 64
 FAN_OUT_BITS = 4
-ARCHIVE_BITS = 36
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """Columns ``address``, ``record_id``, ``length`` and ``digest`` of records (archive, offset, record_id, record).
-
-    The address puts all archives (below 2^27, each below 64 GiB) in one
-    line. Null archives and offsets count as 0, a null record as empty.
-    """
-    address = F.shiftleft(F.coalesce("archive", F.lit(0)).cast("long"), ARCHIVE_BITS) + F.coalesce("offset", F.lit(0))
+    """Columns ``archive``, ``offset``, ``record_id``, ``length`` and ``digest``. A null record reads as empty."""
     record = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
-    return records.select(address.alias("address"), "record_id", F.octet_length(record).alias("length"), F.sha2(record, 256).alias("digest"))
+    return records.select("archive", "offset", "record_id", F.octet_length(record).alias("length"), F.sha2(record, 256).alias("digest"))
+
 
+def _hash_together(order: list[Column], digest: Column) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(*order, digest.alias("digest"))))
+    return F.sha2(F.array_join(F.transform(parts, lambda x: x["digest"]), ","), 256).alias("digest")
 
-def _hash_together(order: Column, digest: Column) -> Column:
-    parts = F.transform(F.sort_array(F.collect_list(F.struct(order.alias("at"), digest.alias("digest")))), lambda x: F.concat_ws(":", x["at"], x["digest"]))
-    return F.sha2(F.array_join(parts, ","), 256).alias("digest")
 
+def _in_ranges(hashes: DataFrame) -> DataFrame:
+    """Adds ``range``, a hash that names the record's range by its archive and first record."""
+    so_far = Window.partitionBy("replica", "archive").orderBy("offset", "digest").rowsBetween(Window.unboundedPreceding, 0)
+    begins = F.pmod(F.xxhash64("digest"), F.lit(RANGE_RECORDS)) == 0
+    first = F.last(F.when(begins, F.col("digest")), ignorenulls=True).over(so_far)
+    return hashes.withColumn("range", first).withColumn("range", F.xxhash64("archive", "range"))
 
-def hash_tree(hashes: DataFrame) -> list[DataFrame]:
-    """Levels of (replica, node, digest) from the ranges up to the roots, for record hashes with a ``replica`` column."""
-    node = F.shiftright("address", RANGE_BITS).alias("node")
-    level = hashes.groupBy("replica", node).agg(_hash_together(F.col("address"), F.col("digest")))
+
+def hash_tree(ranged: DataFrame) -> list[DataFrame]:
+    """Levels of (replica, node, digest) from the ranges up to the roots."""
+    level = ranged.groupBy("replica", F.col("range").alias("node")).agg(_hash_together([F.col("archive"), F.col("offset")], F.col("digest")))
     levels = [materialize(level)]
-    widest = levels[0].agg(F.max("node")).first()[0] or 0
-    while widest:
-        widest >>= FAN_OUT_BITS
-        up = levels[-1].groupBy("replica", F.shiftright("node", FAN_OUT_BITS).alias("up")).agg(_hash_together(F.col("node"), F.col("digest")))
-        levels.append(materialize(up.withColumnRenamed("up", "node")))
+    depth, count = 1, levels[0].count()
+    while count > 1 << FAN_OUT_BITS * depth:
+        depth += 1
+    for height in range(depth, -1, -1):
+        # Names are hashes: their lowest bits deal the ranges evenly, and each level up drops four of them.
+        up = F.pmod("node", F.lit(1 << FAN_OUT_BITS * height)).alias("up")
+        joined = levels[-1].groupBy("replica", up).agg(_hash_together([F.col("node")], F.concat_ws(":", "node", "digest")))
+        levels.append(materialize(joined.withColumnRenamed("up", "node")))
     return levels
 
 
@@ -56,30 +61,32 @@ def _differing(level: DataFrame) -> DataFrame:
 
 
 def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The records on which two replicas disagree, by place.
-
-    Columns ``archive``, ``offset``, ``record_id``, ``length``, ``problem``:
-    changed, missing (only the first replica has it) or added. Several records
-    at one place are compared as a whole and reported once. Equal replicas,
-    empty ones included, give an empty table.
+    """The records on which two replicas disagree.
+
+    Both have columns archive, offset, record_id and record. Returns
+    ``archive``, ``offset`` (in the first replica, else in the second),
+    ``record_id``, ``length`` and ``problem``: changed, missing (only the first
+    replica has it) or added. Records that merely moved are intact. Several
+    records of one archive and id are compared as a whole and reported once;
+    nulls in either count as a value. Equal replicas, empty ones included, give
+    an empty table.
     """
     both = record_hashes(first).withColumn("replica", F.lit(0)).union(record_hashes(second).withColumn("replica", F.lit(1)))
-    hashes = materialize(both)
-    levels = hash_tree(hashes)
+    ranged = materialize(_in_ranges(both))
+    levels = hash_tree(ranged)
     suspects = _differing(levels[-1])
-    for level in reversed(levels[:-1]):
-        inside = level.withColumn("up", F.shiftright("node", FAN_OUT_BITS)).join(suspects.withColumnRenamed("node", "up"), "up", "left_semi")
+    for height, level in enumerate(reversed(levels[:-1])):
+        inside = level.withColumn("up", F.pmod("node", F.lit(1 << FAN_OUT_BITS * height))).join(suspects.withColumnRenamed("node", "up"), "up", "left_semi")
         suspects = materialize(_differing(inside))
-    near = hashes.withColumn("node", F.shiftright("address", RANGE_BITS)).join(suspects, "node", "left_semi")
-    digests = lambda replica: F.sort_array(F.collect_list(F.when(F.col("replica") == replica, F.col("digest"))))
-    places = near.groupBy("address").agg(
-        digests(0).alias("a"), digests(1).alias("b"), F.min("record_id").alias("record_id"), F.max("length").alias("length")
-    )
-    problem = F.when(F.size("b") == 0, "missing").when(F.size("a") == 0, "added").otherwise("changed")
-    return places.where("a <> b").select(
-        F.shiftright("address", ARCHIVE_BITS).alias("archive"),
-        F.col("address").bitwiseAND((1 << ARCHIVE_BITS) - 1).alias("offset"),
-        "record_id",
-        "length",
-        problem.alias("problem"),
+    near = ranged.join(suspects.withColumnRenamed("node", "range"), "range", "left_semi")
+    here, there = F.col("replica") == 0, F.col("replica") == 1
+    contents = near.groupBy("archive", "record_id", "digest").agg(
+        (F.count_if(here) - F.count_if(there)).alias("more"),
+        F.min(F.when(here, F.col("offset"))).alias("here"),
+        F.min("offset").alias("offset"),
+        F.max("length").alias("length"),
     )
+    problem = F.when(F.min("more") > 0, "missing").when(F.max("more") < 0, "added").otherwise("changed")
+    return contents.where("more <> 0").groupBy("archive", "record_id").agg(
+        F.coalesce(F.min("here"), F.min("offset")).alias("offset"), F.max("length").alias("length"), problem.alias("problem")
+    ).select("archive", "offset", "record_id", "length", "problem")

@@ -118,7 +118,8 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     labelled = docs.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("row"))
     counts = docs.where("lang is not null and text is not null").groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod("row", F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.join(counts, "lang").where(chance * F.col("n") < per_language)
+    # One row for each language, of which the model has one output each: small, and no text is shuffled.
+    chosen = labelled.join(F.broadcast(counts), "lang").where(chance * F.col("n") < per_language)
     return chosen.select("row", "text", "lang").toPandas().sort_values(["row", "lang"]).reset_index(drop=True)
 
 

@@ -107,11 +107,15 @@ TEMPLATES = {
 
 
 class Automaton(NamedTuple):
-    """From each state: the word to read (None for any) and the states reached without reading. The last state accepts."""
+    """From each state: the word to read (None for any) and the states reached without reading. The last state accepts.
+
+    ``exact`` wordings don't match words that differ by curly quotes around them.
+    """
 
     label: str
     words: list[bytes | None]
     skips: list[frozenset[int]]
+    exact: bool = False
 
 
 def compile_template(label: str, template: str) -> Automaton:
@@ -147,7 +151,8 @@ def run_automaton(automaton: Automaton, text: bytes, starts: np.ndarray, ends: n
             longest = at
         if at == stop:
             break
-        word = text[starts[at] : ends[at]].strip(_CURLY_QUOTES)
+        word = text[starts[at] : ends[at]]
+        word = word if automaton.exact else word.strip(_CURLY_QUOTES)
         passed = [s + 1 for s in states if s < final and automaton.words[s] in (None, word)]
         states = frozenset().union(*(automaton.skips[s] for s in passed))
         at += 1
@@ -158,7 +163,10 @@ class _Scanner:
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]) -> None:
         self.phrases = set(phrases)
         self.automata = [
-            compile_template(label, wording) for label, template in [*phrases.items(), *templates.items()] for wording in template.split("||")
+            compile_template(label, wording)._replace(exact=exact)
+            for exact, wordings in ((True, phrases), (False, templates))
+            for label, template in wordings.items()
+            for wording in template.split("||")
         ]
 
     def __call__(self, column: pa.Array) -> list[pa.Array]:

@@ -28,7 +28,7 @@ def map_texts(
     """
     keep = [c for c in keep if c != name]
     inner = [f"k{i}" for i in range(len(keep))]
-    frame = docs.select(*[docs[c].alias(k) for c, k in zip(keep, inner)], docs[text].cast("string").alias("t"))
+    frame = docs.select(*[docs[f"`{c}`"].alias(k) for c, k in zip(keep, inner)], docs[text].cast("string").alias("t"))
     result = StructType.fromDDL(fields)
     schema = StructType(frame.schema.fields[:-1]).add("r", result)
 
