@@ -2,8 +2,8 @@
 
 These run on aggregated values only (a test statistic, a handful of
 eigenvalues), never on table rows. The incomplete beta and gamma functions
-use the classical continued-fraction and series expansions (Lentz's method),
-which converge to double precision for the arguments tests produce.
+come from series of positive terms and, far in a tail, a continued fraction,
+which reach double precision for the arguments tests produce.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import numpy as np
 
 _NORMAL = NormalDist()
 _EPS = 1e-15
-_TINY = 1e-300
 
 
 def norm_cdf(x: float) -> float:
@@ -69,78 +68,60 @@ def norm_ppf_array(p: np.ndarray) -> np.ndarray:
     return np.where(np.abs(q) <= 0.425, q * ratio(_CENTRE, 0.180625 - q * q), tail)
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+def _rising_sum(x: float, top: float, bottom: float) -> float:
+    """1 + x top/bottom + x^2 top (top + 1) / (bottom (bottom + 1)) + ..., a sum of positive terms."""
+    term, total = 1.0, 1.0
+    while term > total * _EPS:
+        term *= x * top / bottom
+        total += term
+        top, bottom = top + 1.0, bottom + 1.0
+    return total
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+    """Regularised incomplete beta function I_x(a, b).
+
+    The lower tail is x^a (1 - x)^b / (a B(a, b)) times the hypergeometric
+    series F(a + b, 1; a + 1; x); beyond the mean the other tail is summed.
+    """
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > a / (a + b):
+        return 1.0 - _beta_tail(b, a, 1.0 - x, x)
+    return _beta_tail(a, b, x, 1.0 - x)
+
+
+def _beta_tail(a: float, b: float, x: float, rest: float) -> float:
+    front = math.lgamma(a + b) - math.lgamma(a + 1.0) - math.lgamma(b) + a * math.log(x) + b * math.log(rest)
+    return math.exp(front) * _rising_sum(x, a + b, a + 1.0)
 
 
 def gammainc_upper(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
+    """Regularised upper incomplete gamma function Q(a, x).
+
+    Up to the mean, 1 minus the lower tail's power series. Beyond it, the
+    fraction x + (1 - a) / (1 + 1 / (x + (2 - a) / (1 + 2 / (x + ...)))) divides
+    x^a e^-x; it is worked out from the inside, twice as deep each time until
+    the value stands still.
+    """
     if x <= 0.0:
         return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
+    front = a * math.log(x) - x - math.lgamma(a)
+    if x <= a + 1.0:
         term = total = 1.0 / a
-        ap = a
-        for _ in range(100_000):
-            ap += 1.0
-            term *= x / ap
+        step = a
+        while term > total * _EPS:
+            step += 1.0
+            term *= x / step
             total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+        return max(0.0, 1.0 - math.exp(front) * total)
+    depth, before, value = 16, 0.0, x
+    while abs(value - before) > 4 * _EPS * value and depth < 1 << 22:
+        before, value = value, x
+        for k in range(depth, 0, -1):
+            value = x + (k - a) / (1.0 + k / value)
+        depth *= 2
+    return math.exp(front) / value
 
 
 def t_two_sided_p(t: float, df: float) -> float:

@@ -48,3 +48,25 @@ def test_shapiro_wilk_published_example():
 def test_shapiro_wilk_undefined_cases():
     assert D.shapiro_wilk([1.0, 2.0]) == (None, None)
     assert D.shapiro_wilk([3.0, 3.0, 3.0, 3.0]) == (None, None)
+
+
+@pytest.mark.parametrize("a, b", [(0.5, 0.5), (2.5, 7.0), (60.0, 0.5), (5e3, 4e3), (0.5, 2e5)])
+def test_incomplete_beta_is_the_area_under_its_density(a, b):
+    # The substitution x = sin(t)^2 leaves no pole for a, b >= 1/2.
+    t = (np.arange(2_000_000) + 0.5) * (math.pi / 2 / 2_000_000)
+    log_density = math.log(2) + (2 * a - 1) * np.log(np.sin(t)) + (2 * b - 1) * np.log(np.cos(t))
+    density = np.exp(log_density + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+    area = np.cumsum(density) * (math.pi / 2 / 2_000_000)
+    for q in (0.001, 0.2, 0.5, 0.9, 0.9999):
+        at = min(int(np.searchsorted(area, q)), len(t) - 2)
+        x = math.sin(t[at] + math.pi / 4 / 2_000_000) ** 2
+        assert D.betainc(a, b, x) == pytest.approx(area[at], rel=1e-6)
+
+
+def test_gamma_tail_of_whole_numbers_is_a_sum():
+    # Q(n, x) = e^-x (1 + x + ... + x^(n - 1) / (n - 1)!)
+    for n in (1, 4, 30, 300):
+        for x in (0.1, n - 0.5, n + 1.5, 3.0 * n):
+            want = math.fsum(math.exp(-x + k * math.log(x) - math.lgamma(k + 1)) for k in range(n))
+            assert D.gammainc_upper(n, x) == pytest.approx(want, rel=1e-10)
+    assert D.chi2_sf(1e6 + 3000, 1e6) == pytest.approx(0.0169887, rel=5e-3)
