@@ -124,3 +124,25 @@ def multiple_correspondence(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
         for kind, level, dim, coord, contrib, inertia, share in rows
         if kind == "row" and inertia > 1e-10 * top
     ]
+
+
+def category_scores(df: DataFrame, key: str, cols: Sequence[str], categories: list[tuple], k: int = 2) -> DataFrame:
+    """Coordinates of every complete row on the first ``k`` axes of a multiple correspondence analysis.
+
+    ``categories`` are the rows of ``multiple_correspondence``. A row lies at the
+    mean of its categories' standard coordinates; ``cos2`` is the share of its
+    squared distance to the centre that the ``k`` axes show.
+    """
+    dims = max((c[1] for c in categories), default=0)
+    table: dict[str, list] = {}
+    for level, dim, coordinate, _, inertia, _ in categories:
+        # The table of all pairs has the squares of the rows' own inertias.
+        table.setdefault(level, [0.0] * dims)[dim - 1] = coordinate / inertia**0.5
+    lookup = df.sparkSession.createDataFrame(list(table.items()), "_level string, _at array<double>")
+    tokens = F.array(*[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in cols])
+    placed = df.dropna(subset=list(cols)).select(key, F.explode(tokens).alias("_level")).join(F.broadcast(lookup), "_level")
+    means = placed.groupBy(key).agg(*[F.avg(F.col("_at")[j]).alias(f"_{j}") for j in range(dims)])
+    square = sum((F.col(f"_{j}") ** 2 for j in range(dims)), F.lit(0.0))
+    shown = sum((F.col(f"_{j}") ** 2 for j in range(min(k, dims))), F.lit(0.0))
+    axes = [(F.col(f"_{j}") if j < dims else F.lit(0.0)).alias(f"dim{j + 1}") for j in range(k)]
+    return means.select(key, *axes, F.try_divide(shown, square).alias("cos2"))

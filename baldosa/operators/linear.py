@@ -224,53 +224,65 @@ def qda_scores(model: ClassModel, xs: Sequence[str]) -> tuple[Column, Column]:
 # ---------------------------------------------------------------- logistic
 
 
-def fit_logistic(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-8, max_iter: int = 100) -> dict:
+def fit_logistic(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-8) -> dict:
     """Unpenalised logistic regression by Newton's method on distributed aggregates.
 
-    Each step aggregates the gradient X'(y - mu) and the information
-    X'WX (p x p) over all rows in one job; iteration stops when the gradient
-    norm is below ``tol``. Returns coefficients, their covariance, deviances
-    and AIC.
+    Each step aggregates the likelihood, the gradient X'(y - mu) and the
+    information X'WX (p x p) over all rows in one job. A step that lowers the
+    likelihood is halved. The fit has settled when the gradient norm is below
+    ``tol``, or when only rounding keeps it above. Where a direction separates
+    the classes there is no maximum: ``settled`` is false and the coefficients
+    are NaN. Returns coefficients, their covariance, deviances and AIC.
     """
     rows = df.dropna(subset=[y, *xs]).select(F.col(y).cast("double").alias("_y"), *[F.col(x).cast("double") for x in xs])
     p = len(xs) + 1
     design = [F.lit(1.0)] + [F.col(x) for x in xs]
-    beta = np.zeros(p)
-    info = np.eye(p)
-    for _ in range(max_iter):
-        eta = sum(F.lit(float(b)) * d for b, d in zip(beta, design))
+    sign = 2 * F.col("_y") - 1
+
+    def along(direction: np.ndarray) -> Column:
+        return sum(F.lit(float(b)) * d for b, d in zip(direction, design))
+
+    def judged(beta: np.ndarray, step: np.ndarray) -> tuple:
+        """Log-likelihood, gradient and information at ``beta``, and the least and largest signed change by ``step``."""
+        eta, moved = along(beta), sign * along(step)
         mu = 1.0 / (1.0 + F.exp(-eta))
         w = mu * (1 - mu)
-        aggs = [F.sum((F.col("_y") - mu) * design[i]).alias(f"g{i}") for i in range(p)]
-        aggs += [F.sum(w * design[i] * design[j]).alias(f"h{i}_{j}") for i in range(p) for j in range(i, p)]
-        r = rows.agg(*aggs).first()
-        grad = np.array([r[f"g{i}"] for i in range(p)], dtype=float)
+        aggs = [-F.sum(F.log1p(F.exp(-F.abs(eta))) + F.greatest(-sign * eta, F.lit(0.0))), F.min(moved), F.max(moved)]
+        aggs += [F.sum((F.col("_y") - mu) * d) for d in design]
+        aggs += [F.sum(w * design[i] * design[j]) for i in range(p) for j in range(i, p)]
+        r = np.array(rows.agg(*[x.alias(f"a{i}") for i, x in enumerate(aggs)]).first(), float)
         info = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                info[i, j] = info[j, i] = r[f"h{i}_{j}"]
-        if np.linalg.norm(grad) < tol:
+        info[np.triu_indices(p)] = r[3 + p :]
+        return r[0], r[3 : 3 + p], info + np.triu(info, 1).T, r[1], r[2]
+
+    beta, step = np.zeros(p), np.zeros(p)
+    likelihood, grad, info, _, _ = judged(beta, step)
+    settled = True
+    while np.isfinite(likelihood) and np.linalg.norm(grad) >= tol:
+        step = np.linalg.lstsq(info, grad, rcond=None)[0]
+        gain = float(grad @ step)
+        new = judged(beta + step, step)
+        while not new[0] >= likelihood - 1e-9 * (1 + abs(likelihood)):
+            step = step / 2
+            new = judged(beta + step, step)
+        if new[3] >= -1e-9 * new[4] and new[4] > 0:
+            settled = False  # every row gains along this direction, however far one goes
+            break
+        stuck = gain < 1e-16 and np.linalg.norm(new[1]) >= np.linalg.norm(grad) / 2
+        beta, (likelihood, grad, info, _, _) = beta + step, new
+        if stuck:
             break
-        beta = beta + np.linalg.solve(info, grad)
-    eta = sum(F.lit(float(b)) * d for b, d in zip(beta, design))
-    mu = F.least(F.greatest(1.0 / (1.0 + F.exp(-eta)), F.lit(1e-300)), F.lit(1 - 1e-16))
-    ll = F.col("_y") * F.log(mu) + (1 - F.col("_y")) * F.log(1 - mu)
-    s = rows.agg(F.sum(ll).alias("ll"), F.avg("_y").alias("ybar"), F.count(F.lit(1)).alias("n")).first()
+    s = rows.agg(F.avg("_y").alias("ybar"), F.count(F.lit(1)).alias("n")).first()
     ybar, n = s["ybar"], s["n"]
     null_ll = n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar)) if 0 < ybar < 1 else 0.0
-    deviance = -2 * s["ll"]
+    deviance = -2 * float(likelihood) if settled else 0.0
     return {
         "terms": [INTERCEPT, *xs],
-        "beta": beta,
-        "cov": np.linalg.inv(info),
+        "settled": settled,
+        "beta": beta if settled else np.full(p, np.nan),
+        "cov": np.linalg.pinv(info) if settled else np.full((p, p), np.nan),
         "deviance": deviance,
         "null_deviance": -2 * null_ll,
         "aic": deviance + 2 * p,
         "n": n,
     }
-
-
-def logistic_probability(beta: np.ndarray, xs: Sequence[str]) -> Column:
-    """Fitted probability of class 1 as a column expression."""
-    eta = F.lit(float(beta[0])) + sum(F.lit(float(b)) * F.col(x) for b, x in zip(beta[1:], xs))
-    return 1.0 / (1.0 + F.exp(-eta))

@@ -201,7 +201,10 @@ LOGISTIC_VARS = ["surface_total", "rooms", "bathrooms"]
 
 
 def logistic_fit(spark: SparkSession, root: str, prop: float = 0.75, seed: int = 42) -> DataFrame:
-    """Logistic regression of 'price per m2 above its median' on area, rooms and bathrooms."""
+    """Logistic regression of 'price per m2 above its median' on area, rooms and bathrooms.
+
+    Estimates are null where a measure separates the classes, so that none is best.
+    """
     rows = L.district_input(spark, root).dropna(subset=["precio_m2", *LOGISTIC_VARS]).select("id", "precio_m2", *LOGISTIC_VARS)
     med = exact_median(rows, "precio_m2").first()["median"]
     rows = rows.withColumn("high", (F.col("precio_m2") > F.lit(med)).cast("int"))
@@ -209,6 +212,9 @@ def logistic_fit(spark: SparkSession, root: str, prop: float = 0.75, seed: int =
     fit = M.fit_logistic(materialize(train), "high", LOGISTIC_VARS)
     out = []
     for j, term in enumerate(fit["terms"]):
+        if not fit["settled"]:
+            out.append((term, None, None, None, None, fit["null_deviance"], fit["deviance"], fit["aic"]))
+            continue
         est = float(fit["beta"][j])
         se = float(fit["cov"][j, j]) ** 0.5
         z = est / se if se > 0 else None
