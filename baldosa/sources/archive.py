@@ -1,11 +1,14 @@
 """Reading folders of zipped CSV exports.
 
-Each ``.zip`` archive is read whole by one task (a zip archive cannot be
-split, so each should stay well below 2 GB); its CSV members are cut into
-records and every record is parsed by Spark's CSV parser with the declared
-schema. A record in which a non-empty field does not fit its declared type
-goes to a quarantine table with its archive, member and raw text, never to
-the parsed table.
+Every CSV member of every ``.zip`` archive is streamed by a task of its own,
+a few megabytes at a time, so neither large archives nor large members need
+memory. The members are cut into records and every record is parsed by
+Spark's CSV parser with the declared schema. A record in which a non-empty
+field does not fit its declared type goes to a quarantine table with its
+archive, member and raw text, never to the parsed table.
+
+Tasks open the archives through pyarrow, which reads local and shared folders,
+HDFS, S3 and Google Cloud Storage.
 
 CSV conventions: a header line per member, double quotes around fields that
 hold commas, quotes or line breaks, empty unquoted fields for nulls and
@@ -16,52 +19,78 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from baldosa.session import materialize
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 EMPTY = "\u0000empty\u0000"
+PART_CHARS = 4 << 20
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, as Spark writes it, and the path within."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
 
 
-def split_records(text: str) -> list[str]:
-    """CSV records of a text: a line break ends a record only outside quotes."""
-    records, start, quoted = [], 0, False
-    for i, ch in enumerate(text):
-        if ch == '"':
-            quoted = not quoted
-        elif ch == "\n" and not quoted:
-            end = i - 1 if i > start and text[i - 1] == "\r" else i
-            records.append(text[start:end])
-            start = i + 1
-    if start < len(text):
-        records.append(text[start:])
-    return records
+def split_records(lines: Iterable[str]) -> Iterator[str]:
+    """CSV records from lines with their line breaks: a break ends a record only outside quotes."""
+    open_lines, quoted = [], False
+    for line in lines:
+        open_lines.append(line)
+        quoted ^= line.count('"') % 2 == 1
+        if not quoted:
+            yield "".join(open_lines).removesuffix("\n").removesuffix("\r")
+            open_lines = []
+    if open_lines:
+        yield "".join(open_lines)
+
+
+def _members(batches):
+    """The CSV members that each archive's directory lists."""
+    for pdf in batches:
+        found = []
+        for path in pdf["path"]:
+            system, inner = file_system(path)
+            with system.open_input_file(inner) as file, zipfile.ZipFile(file) as archive:
+                found += [(path, name) for name in archive.namelist() if name.lower().endswith(".csv")]
+        yield pd.DataFrame(found, columns=["archive", "member"])
 
 
 def _records(batches):
+    """The records of each member without its header, in parts of about ``PART_CHARS`` characters."""
+    columns = ["archive", "member", "line", "raw"]
     for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if not member.lower().endswith(".csv"):
+        for path, member in zip(pdf["archive"], pdf["member"]):
+            system, inner = file_system(path)
+            with system.open_input_file(inner) as file, zipfile.ZipFile(file) as archive, archive.open(member) as packed:
+                rows, chars = [], 0
+                for n, record in enumerate(split_records(io.TextIOWrapper(packed, "utf-8", newline="\n"))):
+                    if n == 0 or record == "":
                         continue
-                    text = archive.read(member).decode("utf-8")
-                    for n, record in enumerate(split_records(text)):
-                        if n == 0 or record == "":
-                            continue
-                        rows.append((path, member, n, record))
-        yield pd.DataFrame(rows, columns=["archive", "member", "line", "raw"])
+                    rows.append((path, member, n, record))
+                    chars += len(record)
+                    if chars >= PART_CHARS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, chars = [], 0
+                yield pd.DataFrame(rows, columns=columns)
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined rows) of every zip archive in ``folder``."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path", "content")
-    records = archives.mapInPandas(_records, "archive string, member string, line long, raw string")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path")
+    members = materialize(archives.mapInPandas(_members, "archive string, member string"))
+    records = members.repartition(max(1, members.count())).mapInPandas(_records, "archive string, member string, line long, raw string")
     # A quoted empty field reads as a marker (Spark would otherwise read it as
     # null, like an unquoted empty field); text columns turn it back into "".
     options = {"timestampFormat": TIMESTAMP_FORMAT, "dateFormat": DATE_FORMAT, "mode": "PERMISSIVE", "emptyValue": EMPTY, "escape": '"', "multiLine": True}

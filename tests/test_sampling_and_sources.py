@@ -3,16 +3,19 @@ parse exactly and quarantine bad lines."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
 import tempfile
 import zipfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from baldosa.plans import evaluation as V
 from baldosa.plans import listings as L
+from baldosa.sources import archive
 from baldosa.sources.archive import read_zipped_csv, split_records
 from baldosa.sources.tables import read_table
 
@@ -51,7 +54,7 @@ def test_oversampling_balances_labels(spark):
 
 def test_split_records_respects_quotes():
     text = 'a,b\n1,"x\ny"\n2,"he said ""hi"""\r\n3,\n'
-    assert split_records(text) == ["a,b", '1,"x\ny"', '2,"he said ""hi"""', "3,"]
+    assert list(split_records(io.StringIO(text, newline="\n"))) == ["a,b", '1,"x\ny"', '2,"he said ""hi"""', "3,"]
 
 
 def test_zipped_csv_round_trip_and_quarantine(spark):
@@ -66,3 +69,19 @@ def test_zipped_csv_round_trip_and_quarantine(spark):
     quarantined = bad.collect()
     assert len(quarantined) == 1 and quarantined[0]["raw"] == "4,bad,not-a-number"
     assert quarantined[0]["archive"].endswith("part.zip")
+
+
+def test_long_members_are_read_in_parts(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="zip test-")
+    monkeypatch.setattr(archive, "PART_CHARS", 50)
+    with zipfile.ZipFile(os.path.join(folder, "a b.zip"), "w") as z:
+        for m in range(3):
+            z.writestr(f"{m}.csv", "id,name\r\n" + "".join(f'{100 * m + i},"n\n{i}"\r\n' for i in range(100)))
+        z.writestr("empty.csv", "")
+        z.writestr("notes.txt", "not,a table")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    parts = list(archive._records([pd.DataFrame({"archive": [f"file:{folder}/a b.zip"], "member": ["1.csv"]})]))
+    assert len(parts) > 10 and sum(map(len, parts)) == 100
+    good, bad = archive.read_zipped_csv(spark, folder, schema)
+    assert sorted(map(tuple, good.collect())) == [(i, f"n\n{i % 100}") for i in range(300)]
+    assert bad.count() == 0
