@@ -2,13 +2,15 @@
 
 A passage counts from 50 words on and is made of whole lines. Around every
 line two windows are laid: the shortest run of lines from it onwards, and the
-shortest run back to it, that holds 50 words. A window's fingerprint is its
-smallest line hash together with the hash of the whole window, so that a line
-common to very many documents does not hide what surrounds it. Any shared
-passage is covered by such windows on either side of each of its lines:
-joining equal fingerprints finds it, and the union of the windows extends the
-match both ways to its full length. Each fingerprint is compared with its
-first position only, so the work grows with the lines, not with their pairs.
+shortest run back to it, that holds 50 words. Each window selects the line
+with its smallest hash; the selected lines are the text's fingerprints, fewer
+than its lines. Equal windows select equal lines, so two texts that share a
+passage share a fingerprint in it. Joining the fingerprints leaves the places
+that occur more than once. From there the match is extended both ways: each
+window that selected the line is compared as a whole, and the union of the
+equal ones is the shared passage in its full length. A window is compared with
+its first position only, so the work grows with the lines, not with their
+pairs, however many texts share a line.
 """
 
 from __future__ import annotations
@@ -32,22 +34,27 @@ def _reach(lines: Column, length: int) -> Column:
 
 
 def _window(run: Column) -> Column:
-    """A run of lines as a struct: its words, fingerprint, first and last line."""
-    hashes = F.transform(run, lambda x: x["hash"])
+    """A run of lines as a struct: its words, hash, last line, and the line with the smallest hash."""
     return F.struct(
         F.aggregate(run, F.lit(0), lambda a, x: a + x["words"]).alias("words"),
-        F.xxhash64(F.array_min(hashes), hashes).alias("print"),
+        F.xxhash64(F.transform(run, lambda x: x["hash"])).alias("print"),
         run[0]["line"].alias("first"),
         F.element_at(run, -1)["line"].alias("last"),
+        F.array_min(F.transform(run, lambda x: F.struct(x["hash"], x["place"])))["place"].alias("selected"),
     )
 
 
-def _windows(text: Column, length: int) -> Column:
-    """The forward and backward windows of all lines with words. Such a line has a word, so no window is longer than ``length`` lines."""
+def _fingerprints(text: Column, length: int) -> Column:
+    """The lines that any window selects, each with the windows that do.
+
+    Windows are made of lines with words, so none is longer than ``length``
+    lines, and only windows that start or end within that distance of a line can select it.
+    """
     numbered = F.transform(
         F.split(text, "\n", -1),
         lambda x, i: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"), i.alias("line")),
     )
+    placed = lambda lines: F.transform(lines, lambda x, i: x.withField("place", i))
 
     def ahead(lines: Column, i: Column) -> Column:
         return let(F.slice(lines, i + 1, length), lambda run: let(F.slice(run, 1, _reach(run, length)), _window))
@@ -57,11 +64,20 @@ def _windows(text: Column, length: int) -> Column:
         back = F.reverse(F.slice(lines, low + 1, i + 1 - low))
         return let(back, lambda run: let(F.reverse(F.slice(run, 1, _reach(run, length))), _window))
 
-    def around(lines: Column) -> Column:
-        both = F.concat(F.transform(lines, lambda x, i: ahead(lines, i)), F.transform(lines, lambda x, i: behind(lines, i)))
-        return F.array_distinct(F.filter(both, lambda w: w["words"] >= length))
+    def selecting(around: Column, place: Column) -> Column:
+        low = F.greatest(F.lit(0), place - length)
+        near = F.slice(around, low + 1, 2 * length + 1)
+        both = F.concat(F.transform(near, lambda w: w["ahead"]), F.transform(near, lambda w: w["behind"]))
+        own = F.filter(both, lambda w: (w["words"] >= length) & (w["selected"] == place))
+        return F.array_distinct(F.transform(own, lambda w: F.struct(w["print"], w["first"], w["last"])))
 
-    return let(F.filter(numbered, lambda x: x["words"] > 0), around)
+    def selected(lines: Column, around: Column) -> Column:
+        full = lambda side: F.transform(F.filter(around, lambda w: w[side]["words"] >= length), lambda w: w[side]["selected"])
+        places = F.array_union(full("ahead"), full("behind"))
+        return F.transform(places, lambda p: F.struct(lines[p]["hash"].alias("hash"), selecting(around, p).alias("windows")))
+
+    both_ways = lambda lines: F.transform(lines, lambda x, i: F.struct(ahead(lines, i).alias("ahead"), behind(lines, i).alias("behind")))
+    return let(placed(F.filter(numbered, lambda x: x["words"] > 0)), lambda lines: let(both_ways(lines), lambda around: selected(lines, around)))
 
 
 def _row_key(key: str, text: str) -> Column:
@@ -71,10 +87,11 @@ def _row_key(key: str, text: str) -> Column:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = PASSAGE_WORDS) -> DataFrame:
     """Columns ``row`` (hash of a document's key and text) and ``lines``: the line numbers that repeat an earlier passage."""
     frame = docs.select(F.col(f"`{key}`").alias("key"), _row_key(key, text).alias("row"), F.col(f"`{text}`").alias("text"))
-    windows = frame.select("key", "row", F.explode(_windows(F.coalesce("text", F.lit("")), length)).alias("w"))
-    placed = materialize(
-        windows.select(F.col("w.print").alias("print"), F.struct("key", "row", F.col("w.first").alias("line")).alias("at"), F.col("w.last").alias("last"))
-    )
+    prints = frame.select("key", "row", F.explode(_fingerprints(F.coalesce("text", F.lit("")), length)).alias("f"))
+    prints = materialize(prints.select("key", "row", "f.hash", "f.windows"))
+    repeated = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    windows = prints.join(repeated, "hash").select("key", "row", F.explode("windows").alias("w"))
+    placed = windows.select(F.col("w.print").alias("print"), F.struct("key", "row", F.col("w.first").alias("line")).alias("at"), F.col("w.last").alias("last"))
     first = placed.groupBy("print").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = placed.join(first, "print").where("at > first")
     lines = later.select(F.col("at.row").alias("row"), F.explode(F.sequence(F.col("at.line"), F.col("last"))).alias("line"))

@@ -6,11 +6,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from baldosa.llm import license_texts
 from baldosa.llm.decontaminate import find_benchmark_passages, remove_contaminated
 from baldosa.llm.licenses import compile_template, scan_licenses
-from baldosa.llm.line_dedup import remove_repeated_passages
+from baldosa.llm.line_dedup import _fingerprints, remove_repeated_passages
 from baldosa.llm.line_quality import Chain, keep_content_documents, label_lines
 
 NAMED = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -126,6 +127,20 @@ def test_repeated_passages(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_fewer_fingerprints_than_lines_cover_every_window(spark):
+    random = np.random.default_rng(9)
+    sizes = random.integers(1, 12, size=400)
+    text = "\n".join(" ".join(f"w{random.integers(500)}" for _ in range(n)) for n in sizes)
+    found = spark.createDataFrame([(text,)], "text string").select(_fingerprints(F.col("text"), 50).alias("f")).first()["f"]
+    windows = set()
+    for i in range(len(sizes)):
+        ahead, behind = np.cumsum(sizes[i:]), np.cumsum(sizes[i::-1])
+        windows |= {(i, i + int(np.argmax(ahead >= 50)))} if ahead[-1] >= 50 else set()
+        windows |= {(i - int(np.argmax(behind >= 50)), i)} if behind[-1] >= 50 else set()
+    assert sorted((w["first"], w["last"]) for f in found for w in f["windows"]) == sorted(windows)
+    assert len(found) < len(sizes) / 2
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
 use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
