@@ -2,8 +2,8 @@
 
 The model is a trie of byte contexts with the counts of what followed them in
 the training texts. A byte is predicted from the last five bytes; if it never
-followed those, the model escapes to the last four, three, two, then to all
-bytes alike. An escape is as likely as the number of different bytes seen in
+followed those, the model escapes to the last four, three, two, one, to the
+bytes' overall counts, then to all bytes alike. An escape is as likely as the number of different bytes seen in
 the context suggests, and bytes already ruled out by a longer context are
 left out of the shorter ones' counts (symbol exclusion). Every text ends in an
 end mark, which is predicted like a byte. A score is the sum of the logarithms.
@@ -13,10 +13,15 @@ Documents are dealt into blocks of bounded size. A block lists its distinct
 words and six-byte strings with their training counts, the lists are summed
 by key across blocks, and each block gets back the totals and the costs of
 just its own keys. Both uses of the blocks read one and the same shuffle.
+The counts of three-byte strings, at most 2^24 rows, are summed beforehand:
+they hold the statistics of all shorter contexts. So strings only have to meet
+by their last three context bytes, which bounds a group on any corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,10 +33,11 @@ from baldosa.session import materialize
 from baldosa.sources.tables import read_table
 
 ORDER = 5
-SHORTEST = 2
+SHORTEST = 3
 BLOCK_BYTES = 20 << 20
 SLICE_BYTES = 1 << 20
 MERGE_KEYS = 3 << 19
+BLOCKS_A_PART = 64
 WORD, STRING = 0, 1
 _END_MARK = 0xFF
 _END_WORD = np.int64(1)
@@ -94,12 +100,42 @@ def _count_block(texts: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("block", "kind", "key", "n"), map(pa.array, columns))))
 
 
-def context_costs(strings: pa.Table) -> pa.Table:
+def _short_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct three-byte strings of each slice of the texts with their training counts."""
+    for batch in batches:
+        learns = batch.column("learns").to_numpy(zero_copy_only=False)
+        for part in text_slices(batch.column("text"), lower=True, size=SLICE_BYTES):
+            keys = (_strings(part) & 0xFFFFFF).astype(np.int32)
+            learnt = np.repeat(learns[part.start : part.stop], np.diff(part.offsets))
+            distinct, counts = np.unique(keys[learnt], return_counts=True)
+            others = np.setdiff1d(keys[~learnt], distinct)
+            found = [np.append(distinct, others), np.append(counts, np.zeros(len(others), np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["string", "n"])
+
+
+def _shorter_costs(seen: np.ndarray, shorter: list[np.ndarray]) -> np.ndarray:
+    """log10 probabilities of all bytes after escaping from some contexts: a row of 256 for each.
+
+    ``seen`` marks the bytes that followed each context; ``shorter`` holds the
+    counts of the bytes after each of the shorter contexts that they share.
+    """
+    out, cost = seen.copy(), np.zeros(seen.shape)
+    for counts in shorter:
+        left = np.where(out, 0, counts)
+        kinds = (left > 0).sum(axis=1, keepdims=True)
+        size = np.maximum(left.sum(axis=1, keepdims=True) + kinds, 1)
+        cost += np.where(out, 0, np.log10(np.where(left > 0, left, np.maximum(kinds, 1)) / np.where(kinds > 0, size, 1)))
+        out |= left > 0
+    return cost - np.where(out, 0, np.log10(np.maximum(256 - out.sum(axis=1, keepdims=True), 1)))
+
+
+def context_costs(strings: pa.Table, followers: np.ndarray, pairs: np.ndarray) -> pa.Table:
     """log10 probabilities of the last byte of each string after the others.
 
-    ``strings`` (key, n) holds all strings whose last SHORTEST context bytes
-    are equal, n being the training count; so all counts that the model needs
-    for them are sums over these rows.
+    ``strings`` (key, n) holds all strings that share their last SHORTEST
+    context bytes, n being the training count, for one or more such contexts
+    that agree in the last two bytes. ``followers`` counts the bytes after
+    those two, ``pairs`` the bytes after each single byte.
     """
     keys, counts = strings["key"].to_numpy(), strings["n"].to_numpy().astype(float)
     cost, open_rows = np.zeros(len(keys)), np.ones(len(keys), bool)
@@ -115,8 +151,8 @@ def context_costs(strings: pa.Table) -> pa.Table:
         else:
             above, above_context, above_seen, first_row = longer
             there = above_seen > 0
-            ruled_out = np.bincount(above_context, seen[node[first_row]] * there, above_context.max() + 1)
-            ruled_kinds = np.bincount(above_context, there, above_context.max() + 1)
+            ruled_out = np.bincount(above_context, seen[node[first_row]] * there, above_context.max(initial=-1) + 1)
+            ruled_kinds = np.bincount(above_context, there, above_context.max(initial=-1) + 1)
             left = total[context[node]] - ruled_out[above_context[above]]
             left_kinds = kinds[context[node]] - ruled_kinds[above_context[above]]
         hit = open_rows & (seen[node] > 0)
@@ -125,8 +161,11 @@ def context_costs(strings: pa.Table) -> pa.Table:
         cost[escapes] += np.log10(left_kinds[escapes] / (left[escapes] + left_kinds[escapes]))
         open_rows &= ~hit
         longer = (node, context, seen, np.unique(node, return_index=True)[1])
-        last_kinds = kinds[context[node]]
-    cost[open_rows] -= np.log10(np.maximum(256 - last_kinds[open_rows], 1))
+    if open_rows.any():
+        followed = np.zeros((len(contexts), 256), bool)
+        followed[context[seen > 0], nodes[seen > 0] & 0xFF] = True
+        costs = _shorter_costs(followed, [followers, pairs[contexts[0] & 0xFF], pairs.sum(axis=0)])
+        cost[open_rows] += costs[context[node[open_rows]], keys[open_rows] & 0xFF]
     return pa.table({"kind": pa.array(np.full(len(keys), STRING, np.int8)), "key": strings["key"], "value": pa.array(cost)})
 
 
@@ -187,6 +226,24 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", block_byte
         F.coalesce(learns, F.lit(False)).alias("learns"),
         F.col("text").cast("string").alias("text"),
     )
+    # The statistics of contexts of up to two bytes: who follows two bytes (a row for each two), and who follows one.
+    short = frame.select("learns", "text").mapInArrow(_short_strings, "string int, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    short = materialize(short)
+    pairs = np.zeros(1 << 16, np.int64)
+    for pair, n in short.groupBy(F.col("string").bitwiseAND(0xFFFF)).agg(F.sum("n")).collect():
+        pairs[pair] = n
+    parts = min(256, 1 + blocks // BLOCKS_A_PART)
+    followers = short.groupBy(F.shiftright("string", 8).cast("long").alias("last")).agg(
+        F.collect_list(F.col("string").bitwiseAND(0xFF)).alias("byte"), F.collect_list("n").alias("n")
+    )
+    followers = followers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    def costs_after(strings: pa.Table, known: pa.Table) -> pa.Table:
+        after = np.zeros(256, np.int64)
+        if known.num_rows:
+            after[known["byte"][0].as_py()] = known["n"][0].as_py()
+        return context_costs(strings, after, pairs.reshape(256, 256))
+
     listed = frame.groupBy("block").applyInArrow(_count_block, "block int, kind byte, key long, n long")
     same_key = Window.partitionBy("kind", "key")
     totals = listed.select(
@@ -200,9 +257,11 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", block_byte
     # and the left join (each string has its cost) puts no condition below it. Its keys keep the lists where they are.
     words = totals.where((F.col("kind") == WORD) | (F.col("total") < 0))
     strings = totals.where((F.col("kind") == STRING) | (F.col("total") < 0))
-    context = F.shiftright("key", 8).bitwiseAND((1 << (8 * SHORTEST)) - 1).alias("context")
-    distinct_strings = strings.where("block = home").select("key", F.col("total").alias("n"), context)
-    costs = distinct_strings.groupBy("context").applyInArrow(context_costs, "kind byte, key long, value double")
+    last = F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("last")
+    part = (F.shiftright("key", 24).bitwiseAND(0xFF) % parts).cast("int").alias("part")
+    distinct_strings = strings.where("block = home").select("key", F.col("total").alias("n"), last, part)
+    meeting = distinct_strings.groupBy("last", "part").cogroup(followers.groupBy("last", "part"))
+    costs = meeting.applyInArrow(costs_after, "kind byte, key long, value double")
     own = ((F.col("block") == F.col("home")) & (F.col("total") > 0)).cast("int").alias("own")
     known = words.select("block", "kind", "key", F.col("total").cast("double").alias("value"), own).union(
         strings.join(costs, ["kind", "key"], "left").select("block", "kind", "key", "value", F.lit(0).alias("own"))

@@ -8,9 +8,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from baldosa.llm import ppm
 from baldosa.llm.chat_format import conversation_digests, format_conversations, read_turns
 from baldosa.llm.fixity import audit_replicas
 from baldosa.llm.language_id import fit_languages, identify_languages, training_sample
@@ -18,7 +20,9 @@ from baldosa.llm.mixing import choose_copies, mix_documents
 from baldosa.llm.ppm import score_texts
 
 
-def test_scores_follow_the_definition(spark):
+@pytest.mark.parametrize("blocks_a_part", [1, 64])
+def test_scores_follow_the_definition(spark, monkeypatch, blocks_a_part):
+    monkeypatch.setattr(ppm, "BLOCKS_A_PART", blocks_a_part)
     texts = ["The cat sat on the mat.", "the cat ran", None, "", "Élan on the mat\n\nthe END", "zq the cat", "the cat sat on the mat. " * 40]
     learns = [True, True, True, False, True, False, True]
     docs = spark.createDataFrame([(i, t, b, 1) for i, (t, b) in enumerate(zip(texts, learns))], "doc_id long, text string, learns boolean, score int")
@@ -29,13 +33,13 @@ def test_scores_follow_the_definition(spark):
     runs, trie = [[0xFF] * 5 + list(t.encode()) + [0xFF] for t in lower], defaultdict(Counter)
     for run in (r for r, own in zip(runs, learns) if own):
         for k in range(5, len(run)):
-            for order in (5, 4, 3, 2):
+            for order in (5, 4, 3, 2, 1, 0):
                 trie[tuple(run[k - order : k])][run[k]] += 1
     for row in score_texts(docs, F.col("learns"), block_bytes=300).collect():
         i, score = row["doc_id"], 0.0
         for k in range(5, len(runs[i])):
             out = set()
-            for order in (5, 4, 3, 2):
+            for order in (5, 4, 3, 2, 1, 0):
                 seen = {b: n for b, n in trie[tuple(runs[i][k - order : k])].items() if b not in out}
                 size = sum(seen.values()) + len(seen)
                 if runs[i][k] in seen:
