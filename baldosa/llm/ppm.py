@@ -3,10 +3,11 @@
 The model is a trie of byte contexts with the counts of what followed them in
 the training texts. A byte is predicted from the last five bytes; if it never
 followed those, the model escapes to the last four, three, two, one, to the
-bytes' overall counts, then to all bytes alike. An escape is as likely as the number of different bytes seen in
-the context suggests, and bytes already ruled out by a longer context are
-left out of the shorter ones' counts (symbol exclusion). Every text ends in an
-end mark, which is predicted like a byte. A score is the sum of the logarithms.
+bytes' overall counts, then to all bytes alike. Each different byte seen in a
+context gives half of one of its counts to the escape, and bytes already ruled
+out by a longer context are left out of the shorter ones' counts (symbol
+exclusion). Every text ends in an end mark, which is predicted like a byte. A
+score is the sum of the logarithms.
 
 Nothing that grows with the corpus is broadcast or held in one place.
 Documents are dealt into blocks of bounded size. A block lists its distinct
@@ -123,8 +124,8 @@ def _shorter_costs(seen: np.ndarray, shorter: list[np.ndarray]) -> np.ndarray:
     for counts in shorter:
         left = np.where(out, 0, counts)
         kinds = (left > 0).sum(axis=1, keepdims=True)
-        size = np.maximum(left.sum(axis=1, keepdims=True) + kinds, 1)
-        cost += np.where(out, 0, np.log10(np.where(left > 0, left, np.maximum(kinds, 1)) / np.where(kinds > 0, size, 1)))
+        share = np.where(left > 0, left - 0.5, kinds / 2) / np.maximum(left.sum(axis=1, keepdims=True), 1)
+        cost += np.where(out, 0, np.log10(np.where(kinds > 0, share, 1)))
         out |= left > 0
     return cost - np.where(out, 0, np.log10(np.maximum(256 - out.sum(axis=1, keepdims=True), 1)))
 
@@ -156,9 +157,9 @@ def context_costs(strings: pa.Table, followers: np.ndarray, pairs: np.ndarray) -
             left = total[context[node]] - ruled_out[above_context[above]]
             left_kinds = kinds[context[node]] - ruled_kinds[above_context[above]]
         hit = open_rows & (seen[node] > 0)
-        cost[hit] += np.log10(seen[node[hit]] / (left[hit] + left_kinds[hit]))
+        cost[hit] += np.log10((seen[node[hit]] - 0.5) / left[hit])
         escapes = open_rows & ~hit & (left_kinds > 0)
-        cost[escapes] += np.log10(left_kinds[escapes] / (left[escapes] + left_kinds[escapes]))
+        cost[escapes] += np.log10(left_kinds[escapes] / 2 / left[escapes])
         open_rows &= ~hit
         longer = (node, context, seen, np.unique(node, return_index=True)[1])
     if open_rows.any():

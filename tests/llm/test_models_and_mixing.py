@@ -41,11 +41,11 @@ def test_scores_follow_the_definition(spark, monkeypatch, blocks_a_part):
             out = set()
             for order in (5, 4, 3, 2, 1, 0):
                 seen = {b: n for b, n in trie[tuple(runs[i][k - order : k])].items() if b not in out}
-                size = sum(seen.values()) + len(seen)
+                size = sum(seen.values())
                 if runs[i][k] in seen:
-                    score += math.log10(seen[runs[i][k]] / size)
+                    score += math.log10((seen[runs[i][k]] - 0.5) / size)
                     break
-                score += math.log10(len(seen) / size) if seen else 0
+                score += math.log10(len(seen) / 2 / size) if seen else 0
                 out |= set(seen)
             else:
                 score -= math.log10(max(1, 256 - len(out)))
