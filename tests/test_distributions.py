@@ -70,3 +70,14 @@ def test_gamma_tail_of_whole_numbers_is_a_sum():
             want = math.fsum(math.exp(-x + k * math.log(x) - math.lgamma(k + 1)) for k in range(n))
             assert D.gammainc_upper(n, x) == pytest.approx(want, rel=1e-10)
     assert D.chi2_sf(1e6 + 3000, 1e6) == pytest.approx(0.0169887, rel=5e-3)
+
+
+def test_tails_with_millions_of_degrees_of_freedom_take_few_steps(monkeypatch):
+    steps = []
+    monkeypatch.setattr(D, "range", lambda *a: steps.append(len(range(*a))) or range(*a), raising=False)
+    # Student's quantile is z + (z^3 + z) / (4 df) + O(df^-2).
+    z = D.norm_ppf(0.975)
+    for df in (1e4, 1e6, 2e7):
+        assert D.t_ppf(0.975, df) == pytest.approx(z + (z**3 + z) / (4 * df), abs=1e-7)
+    assert D.f_sf(3.0, 2, 2e7) == pytest.approx(math.exp(-3.0), rel=1e-6)
+    assert sum(steps) < 2_000_000
