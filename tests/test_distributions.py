@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -81,3 +82,10 @@ def test_tails_with_millions_of_degrees_of_freedom_take_few_steps(monkeypatch):
         assert D.t_ppf(0.975, df) == pytest.approx(z + (z**3 + z) / (4 * df), abs=1e-7)
     assert D.f_sf(3.0, 2, 2e7) == pytest.approx(math.exp(-3.0), rel=1e-6)
     assert sum(steps) < 2_000_000
+
+
+@pytest.mark.parametrize("q", [0.9, 0.995])
+def test_bands_of_a_fit_on_twenty_million_rows_use_the_normal_quantile(q):
+    start = time.process_time()
+    assert D.t_ppf(q, 2e7) == pytest.approx(D.norm_ppf(q), abs=1e-6)
+    assert time.process_time() - start < 5
