@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from baldosa.functions import distributions as D
+from baldosa.operators.linear import LinearFit, coefficient_rows
 
 
 def test_t_distribution():
@@ -89,3 +90,12 @@ def test_bands_of_a_fit_on_twenty_million_rows_use_the_normal_quantile(q):
     start = time.process_time()
     assert D.t_ppf(q, 2e7) == pytest.approx(D.norm_ppf(q), abs=1e-6)
     assert time.process_time() - start < 5
+
+
+def test_coefficients_of_twenty_million_rows_come_at_once():
+    fit = LinearFit(["(Intercept)", "x"], ["x"], np.array([1.0, 2.0]), np.eye(2) / 2e7, 20_000_000, 2e7, 4e7)
+    start = time.process_time()
+    (_, _, estimate, error, t, p, low, high) = coefficient_rows(fit, "m")[1]
+    assert time.process_time() - start < 5
+    assert (t, p) == (pytest.approx(estimate / error), 0.0)
+    assert high - low == pytest.approx(2 * D.norm_ppf(0.975) * error, rel=1e-6)
