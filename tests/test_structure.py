@@ -46,6 +46,30 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert [r["a"], r["b"], r["c"]] == pytest.approx(list(centres[r["cluster"]]), abs=1e-9)
 
 
+def _settled(x, centres):
+    """Lloyd's algorithm, step by step."""
+    while True:
+        label = ((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([x[label == j].mean(axis=0) for j in range(len(centres))])
+        if np.allclose(means, centres, rtol=1e-11, atol=1e-12):
+            return means, ((x - means[label]) ** 2).sum()
+        centres = means
+
+
+def _even_points(spark, n=3000):
+    x = np.random.default_rng(3).random((n, 2))
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double")
+    return df, x, [x[:5].copy(), x[5:9].copy()]
+
+
+def test_kmeans_settles_slow_starts_in_a_few_passes(spark):
+    df, x, starts = _even_points(spark)
+    for start, (centres, cost) in zip(starts, K.kmeans_runs(df, ["a", "b"], starts, max_iter=4)):
+        means, total = _settled(x, start)
+        assert np.abs(centres - means).max() < 1e-9
+        assert cost == pytest.approx(total, rel=1e-9)
+
+
 def test_silhouette_equals_brute_force(spark):
     df, pts = _points(spark, n=60)
     centres, _ = K.best_kmeans(df, ["a", "b", "c"], 3, starts=3, seed=2)
