@@ -66,3 +66,15 @@ def test_joint_normality_matches_whole_groups_in_numpy(spark):
         z = (x - x.mean(axis=0)) @ (axes / np.sqrt(spreads)) @ axes.T
         assert np.isclose(got[g]["w"], np.mean([dist.shapiro_wilk(z[:, j])[0] for j in range(2)]), rtol=1e-9)
     assert got[1]["p_value"] > 0.01 > got[None]["p_value"]
+
+
+def test_dense_profiles_repeat_readers_after_the_last_shuffle(spark):
+    values = spark.createDataFrame([(1, "a", 0.5), (1, "c", -1.0), (2, "b", 2.0)], "reader long, level string, value double")
+    readers = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "reader long")
+    levels = spark.createDataFrame([("a",), ("b",), (None,)], "level string")
+    dense = E.dense_profile(values, readers, levels, "reader", "level", "value")
+    want = {(r, c): 0.0 for r in (1, 2, 3, None) for c in ("a", "b", None)} | {(1, "a"): 0.5, (2, "b"): 2.0}
+    rows = dense.collect()
+    assert len(rows) == len(want) and {(r[0], r[1]): r[2] for r in rows} == want
+    plan = dense._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Cross") < plan.index("Join LeftOuter")
