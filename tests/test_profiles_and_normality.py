@@ -78,3 +78,9 @@ def test_dense_profiles_repeat_readers_after_the_last_shuffle(spark):
     assert len(rows) == len(want) and {(r[0], r[1]): r[2] for r in rows} == want
     plan = dense._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join Cross") < plan.index("Join LeftOuter")
+
+
+def test_dense_profiles_leave_out_unknown_levels_and_keep_readers_without_values(spark):
+    values = spark.createDataFrame([(1, "a", 0.5), (1, None, 3.0), (1, "rare", 4.0)], "reader long, level string, value double")
+    readers, levels = spark.createDataFrame([(1,), (2,)], "reader long"), spark.createDataFrame([("a",)], "level string")
+    assert sorted(map(tuple, E.dense_profile(values, readers, levels, "reader", "level", "value").collect())) == [(1, "a", 0.5), (2, "a", 0.0)]
