@@ -70,6 +70,33 @@ def test_kmeans_settles_slow_starts_in_a_few_passes(spark):
         assert cost == pytest.approx(total, rel=1e-9)
 
 
+def test_kmeans_goes_on_with_sums_where_too_many_rows_lie_near_borders(spark, monkeypatch):
+    monkeypatch.setattr(K, "OPEN_ROWS", 40)
+    df, x, starts = _even_points(spark, 400)
+    for start, (centres, _) in zip(starts, K.kmeans_runs(df, ["a", "b"], starts)):
+        assert np.abs(centres - _settled(x, start)[0]).max() < 1e-9
+
+
+def test_leading_starts_begin_where_the_points_settle(spark):
+    df, x, starts = _even_points(spark)
+    for k, kept in enumerate(K.leading_starts(df, ["a", "b"], [[s] for s in starts], most=50)):
+        # Fifty cells settle elsewhere than the points.
+        means, _ = _settled(x, kept[0])
+        assert np.abs(means - kept[0]).max() < 1e-9
+
+
+def test_silhouette_blocks_stay_few_as_points_grow(spark, monkeypatch):
+    df, _ = _points(spark, n=60)
+    labelled = df.withColumn("cluster", (F.col("id") % 2).cast("int"))
+    highest, sequence = [], F.sequence
+    monkeypatch.setattr(F, "sequence", lambda low, high: highest.append(str(high)) or sequence(low, high))
+    monkeypatch.setattr(K, "BLOCKS", 2)
+    few = {r[0]: r[2] for r in K.silhouette(labelled, ["a", "b", "c"], block_points=10).collect()}
+    one = {r[0]: r[2] for r in K.silhouette(labelled, ["a", "b", "c"]).collect()}
+    assert few == pytest.approx(one)
+    assert highest == ["Column<'1'>", "Column<'0'>"]
+
+
 def test_silhouette_equals_brute_force(spark):
     df, pts = _points(spark, n=60)
     centres, _ = K.best_kmeans(df, ["a", "b", "c"], 3, starts=3, seed=2)
