@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baldosa.functions.columns import safe_divide
@@ -70,43 +72,86 @@ EARTH_RADIUS_KM = 6371.0
 PROPERTY_TYPE = ["es_casa", "es_cochera", "es_depto"]
 
 
-def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
-    """Great-circle distance between two points given in degrees."""
-    half_lat, half_lon = F.radians(F.col(lat_a) - F.col(lat_b)) / 2, F.radians(F.col(lon_a) - F.col(lon_b)) / 2
-    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(half_lon), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(F.pow(F.sin(half_lat), 2) + across)))
-
-
-def value_by_comparables(ads: DataFrame, sold: DataFrame, km: float = 1.0, tolerance: int = 10) -> DataFrame:
+PAIRS_AT_ONCE = 1 << 20
+TASK_PAIRS = 2_000_000_000  # ads times offers that one task compares
+
+
+def _medians(ads: pa.Table, offers: pa.Table, km: float, tolerance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number and median price per m2 of each ad's comparable offers."""
+    m2, price = (offers.column(c).to_numpy() for c in ("m2", "price_m2"))
+    order = np.argsort(price, kind="stable")  # unknown prices, NaN here, come last
+    m2, price, known = m2[order], price[order], int((~np.isnan(price)).sum())
+    places, own = (np.stack([t.column(c).to_numpy() for c in "xyz"]) for t in (offers, ads))
+    places, reach = places[:, order], (2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+    sizes = ads.column("m2").to_numpy()
+    count, median = np.zeros(len(sizes), np.int64), np.full(len(sizes), np.nan)
+    by_size = np.argsort(sizes, kind="stable")
+    for same in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+        alike = np.flatnonzero(np.abs(m2 - sizes[same[0]]) * tolerance <= sizes[same[0]])
+        there, priced = places[:, alike], np.searchsorted(alike, known)
+        step = max(1, PAIRS_AT_ONCE // max(len(alike), 1))
+        for some in (same[i : i + step] for i in range(0, len(same), step)):
+            near = sum((a[:, None] - b) ** 2 for a, b in zip(own[:, some], there)) <= reach
+            count[some] = near.sum(axis=1)
+            for ad, row in zip(some, near[:, :priced]):
+                found = np.flatnonzero(row)
+                if len(found):
+                    middle = alike[found[[(len(found) - 1) // 2, len(found) // 2]]]
+                    median[ad] = price[middle].mean()
+    return count, median
+
+
+def value_by_comparables(ads: DataFrame, sold: DataFrame, km: float = 1.0, tolerance: int = 10, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Each ad's price from the median price per m2 of priced ads near it.
 
     Comparable are ads of the same type within ``km`` whose whole square
-    metres differ by at most a ``tolerance``-th of the ad's. Ads meet in cells
-    of latitude, longitude and logarithm of size as wide as these limits, so
-    that each ad looks into its own and the adjacent cells only; the exact
-    conditions follow. Ads without comparables keep null values.
+    metres differ by at most a ``tolerance``-th of the ad's. An ad stands in
+    one cell of latitude, longitude and doublings of size; priced ads go to
+    every cell that may hold an ad they are comparable to. So all comparables
+    of an ad meet in one task, and no pairs leave it. Ads of a crowded cell
+    are dealt to several tasks. Ads without comparables keep null values.
     """
     degrees = math.degrees(km / EARTH_RADIUS_KM) * 1.001
     # Meridians lie closest together at the highest latitude of either table.
     top = ads.select("lat").unionByName(sold.select("lat")).agg(F.max(F.abs("lat"))).first()[0] or 0.0
     narrow = max(math.cos(math.radians(min(top + degrees, 90.0))), 1e-6)
-    widths = {"lat": degrees, "lon": min(degrees / narrow, 360.0), "_size": -math.log(1 - 1 / tolerance) * 1.001}
+    widths = {"lat": degrees, "lon": min(degrees / narrow, 360.0)}
+    cells = [*PROPERTY_TYPE, "cell_lat", "cell_lon", "cell_size"]
 
     def placed(df: DataFrame) -> DataFrame:
         known = df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("surface_total") >= 1))
-        known = known.withColumn("_m2", F.floor("surface_total")).withColumn("_size", F.log("_m2"))
-        return known.withColumns({f"_cell_{c}": F.floor(F.col(c) / width) for c, width in widths.items()})
-
-    cells = [f"_cell_{c}" for c in widths]
-    seekers = placed(ads).select("id", *PROPERTY_TYPE, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("_m2").alias("_own_m2"), *cells)
-    for cell in cells:
-        seekers = seekers.withColumn(cell, F.explode(F.array(F.col(cell) - 1, F.col(cell), F.col(cell) + 1)))
-    offers = placed(sold).select(*PROPERTY_TYPE, "lat", "lon", "_m2", (F.col("price") / F.col("surface_total")).alias("_price_m2"), *cells)
-    near = seekers.join(offers, [*PROPERTY_TYPE, *cells]).where(
-        (F.abs(F.col("_m2") - F.col("_own_m2")) * tolerance <= F.col("_own_m2")) & (distance_km("lat", "lon", "_lat", "_lon") <= km)
-    )
-    found = near.groupBy("id").agg(F.count(F.lit(1)).alias("comparables"), F.median("_price_m2").alias("median_m2"))
-    return ads.select("id", "surface_total").join(found, "id", "left").select(
+        lat, lon = F.radians("lat"), F.radians("lon")
+        return known.withColumns({
+            "m2": F.floor("surface_total").cast("double"),
+            "x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat),
+            **{f"cell_{c}": F.floor(F.col(c) / width) for c, width in widths.items()},
+        })
+
+    ads = materialize(ads.withColumn("ad", F.monotonically_increasing_id()))
+    doublings = lambda m2: F.floor(F.log2(m2))
+    seekers = materialize(placed(ads).withColumn("cell_size", doublings(F.col("m2"))).select("ad", *cells, "m2", "x", "y", "z"))
+    offers = placed(sold).withColumn("price_m2", F.coalesce(F.col("price") / F.col("surface_total"), F.lit(float("nan"))))
+    for cell in ("cell_lat", "cell_lon"):
+        offers = offers.withColumn(cell, F.explode(F.array(F.col(cell) - 1, F.col(cell), F.col(cell) + 1)))
+    least, most = (doublings(F.col("m2") * m) for m in (0.999 / (1 + 1 / tolerance), 1.001 / (1 - 1 / tolerance)))
+    offers = offers.withColumn("cell_size", F.explode(F.sequence(least, most))).select(*cells, "m2", "x", "y", "z", "price_m2")
+    offers = materialize(offers.join(seekers.select(*cells).distinct(), cells, "left_semi"))
+
+    here, there = (df.groupBy(*cells).agg(F.count(F.lit(1)).alias(n)) for df, n in ((seekers, "ads"), (offers, "offers")))
+    parts = F.least(F.col("ads"), F.ceil(F.col("ads") * F.col("offers") / task_pairs)).cast("int")
+    crowds = materialize(here.join(there, cells).select(*cells, parts.alias("parts")))
+    dealt = seekers.join(crowds, cells).withColumn("part", F.pmod(F.xxhash64("ad"), F.col("parts")).cast("int")).drop("parts")
+    copied = offers.join(crowds, cells).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+    def valued(key: tuple, ads: pa.Table, offers: pa.Table) -> pa.Table:
+        if not ads.num_rows:
+            return schema.empty_table()
+        count, median = _medians(ads, offers, km, tolerance)
+        return pa.table([ads.column("ad"), pa.array(count), pa.array(median, from_pandas=True)], schema=schema)
+
+    schema = pa.schema([("ad", pa.int64()), ("comparables", pa.int64()), ("median_m2", pa.float64())])
+    found = dealt.groupBy(*cells, "part").cogroup(copied.groupBy(*cells, "part")).applyInArrow(valued, "ad long, comparables long, median_m2 double")
+    return ads.join(found, "ad", "left").select(
         "id",
         F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
         "median_m2",
@@ -121,4 +166,4 @@ def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
     count of 0.
     """
     sold, ads, _ = price_model.frames(spark, root)
-    return value_by_comparables(materialize(ads.select("id", "lat", "lon", "surface_total", *PROPERTY_TYPE)), sold)
+    return value_by_comparables(ads.select("id", "lat", "lon", "surface_total", *PROPERTY_TYPE), sold)

@@ -37,3 +37,14 @@ def test_comparable_sales_match_all_pairs(spark, small):
         else:
             assert np.isnan(got.median_m2[ad.id]) and np.isnan(got.price[ad.id])
     assert got.comparables.max() > 1
+
+
+def test_crowded_ads_are_valued_in_several_tasks(spark, small):
+    sold, ads, _ = price_model.frames(spark, small)
+    columns = ["id", "lat", "lon", "surface_total", *market.PROPERTY_TYPE]
+    whole = market.value_by_comparables(ads.select(*columns), sold).toPandas().set_index("id").sort_index()
+    dealt = market.value_by_comparables(ads.select(*columns), sold, task_pairs=1).toPandas().set_index("id").sort_index()
+    assert whole.equals(dealt) and whole.comparables.max() > 1
+    # An ad that occurs twice has the same comparables as before, and so has its copy.
+    twice = market.value_by_comparables(ads.select(*columns).unionAll(ads.select(*columns)), sold).toPandas().set_index("id").sort_index()
+    assert twice.iloc[::2].equals(whole) and twice.iloc[1::2].equals(whole)
