@@ -13,10 +13,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baldosa.operators.order_stats import value_positions
+from baldosa.operators.space import drawn_rows
 
 CANDIDATES = 3000
 REFINED = 12
@@ -72,11 +73,11 @@ def _reach(rows: DataFrame, ellipsoids: Ellipsoids, held: int) -> np.ndarray:
         full = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(full // cells), pa.array(full % cells), pa.array(counts[full])], ["k", "step", "n"])
 
+    sums = rows.mapInArrow(counted, "k long, step long, n long").groupBy("k", "step").agg(F.sum("n").alias("n"))
     # At most a few hundred steps for each candidate, whatever the number of rows.
-    sums = rows.mapInArrow(counted, "k long, step long, n long").groupBy("k", "step").agg(F.sum("n").alias("n")).toPandas()
-    sums = sums.sort_values(["k", "step"])
-    far = sums[sums.groupby("k")["n"].cumsum() >= held].groupby("k")["step"].first()
-    return 2.0 ** (LOWEST + (far.reindex(range(len(ellipsoids))).to_numpy() + 1) / STEPS)
+    so_far = sums.withColumn("so_far", F.sum("n").over(Window.partitionBy("k").orderBy("step")))
+    far = dict(so_far.where(F.col("so_far") >= held).groupBy("k").agg(F.min("step")).collect())
+    return 2.0 ** (LOWEST + (np.array([far.get(k, np.nan) for k in range(len(ellipsoids))], float) + 1) / STEPS)
 
 
 def _moments(rows: DataFrame, ellipsoids: Ellipsoids, reach: np.ndarray) -> Ellipsoids:
@@ -119,8 +120,7 @@ def smallest_ellipsoid(rows: DataFrame, cols: Sequence[str], cut: float, seed: i
     plain = rows.select(*[F.col(c).cast("double").alias(c) for c in cols])
     total, width = plain.count(), len(cols)
     held = (total + width + 1) // 2
-    drawn = plain.orderBy(F.xxhash64(F.lit(seed), *cols)).limit(CANDIDATES * (width + 1)).collect()
-    sample = np.array(drawn, float).reshape(-1, width)
+    sample = np.array(drawn_rows(plain, cols, CANDIDATES * (width + 1), total, seed), float).reshape(-1, width)
     if len(sample) <= width:
         return None
     random = np.random.default_rng(seed)

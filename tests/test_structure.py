@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from baldosa.operators import cluster as K
 from baldosa.operators import decompose as P
+from baldosa.operators.space import drawn_rows
 
 
 def _points(spark, n=120, seed=5):
@@ -198,3 +199,13 @@ def test_gap_statistic_finds_planted_clusters(spark):
     chosen = [r[0] for r in rows if r[5]]
     assert chosen == [3]
     assert rows[0][1] > rows[2][1]
+
+
+def test_drawn_rows_are_those_of_smallest_hashes(spark):
+    many = spark.range(20_000).select((F.col("id") * 0.5).alias("a"), (F.col("id") % 7).cast("double").alias("b")).repartition(8)
+    rank = F.xxhash64(F.lit(3), "a", "b")
+    assert drawn_rows(many, ["a", "b"], 50, 20_000, 3) == many.orderBy(rank).limit(50).collect()
+    # Nearly all rows are copies: those left out at first are needed after all.
+    copies = many.select(F.when(F.col("a") < 20, F.col("a")).otherwise(-1.0).alias("a"), F.lit(0.0).alias("b"))
+    assert drawn_rows(copies, ["a", "b"], 5000, 20_000, 3) == copies.orderBy(rank).limit(5000).collect()
+    assert len(drawn_rows(many.limit(9), ["a", "b"], 50, 9, 3)) == 9
