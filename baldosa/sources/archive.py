@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from baldosa.session import materialize
+from baldosa.session import materialize, shared_dir
+from baldosa.sources.sinks import write_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -87,7 +88,11 @@ def _records(batches):
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined rows) of every zip archive in ``folder``."""
+    """(parsed rows, quarantined rows) of every zip archive in ``folder``.
+
+    Archives are read and parsed once, into a table under the shared
+    checkpoint folder that both results are read from.
+    """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path")
     members = materialize(archives.mapInPandas(_members, "archive string, member string"))
     records = members.repartition(max(1, members.count())).mapInPandas(_records, "archive string, member string, line long, raw string")
@@ -119,6 +124,8 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType) -> t
         else F.col(f"v.`{f.name}`").alias(f.name)
         for f in schema.fields
     ]
-    good = flagged.where(~F.col("_bad")).select(*restored)
-    quarantine = flagged.where(F.col("_bad")).select("archive", "member", "line", "raw")
-    return good, quarantine
+    source = ["archive", "member", "line", "raw"]
+    # Filtering before the rows are stored would parse a record again for every field that the filter looks at.
+    sorted_out = flagged.select("_bad", *[F.when(F.col("_bad"), F.col(c)).alias(c) for c in source], F.struct(*restored).alias("row"))
+    stored = spark.read.parquet(write_table(sorted_out, shared_dir(spark, "archive_records")))
+    return stored.where(~F.col("_bad")).select("row.*"), stored.where("_bad").select(*source)

@@ -85,3 +85,16 @@ def test_long_members_are_read_in_parts(spark, monkeypatch):
     good, bad = archive.read_zipped_csv(spark, folder, schema)
     assert sorted(map(tuple, good.collect())) == [(i, f"n\n{i % 100}") for i in range(300)]
     assert bad.count() == 0
+
+
+def test_archives_are_parsed_once(spark):
+    folder = tempfile.mkdtemp(prefix="zip-once-")
+    path = os.path.join(folder, "part.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("rows.csv", "id\n1\nbad\n")
+    good, bad = archive.read_zipped_csv(spark, folder, T.StructType([T.StructField("id", T.LongType())]))
+    # Another export takes the archive's place: neither result reads it again.
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("rows.csv", "id\n2\n3\n")
+    assert [tuple(r) for r in good.collect()] == [(1,)]
+    assert [r["raw"] for r in bad.collect()] == ["bad"]
