@@ -88,6 +88,7 @@ def test_long_members_are_read_in_parts(spark, monkeypatch):
 
 
 def test_archives_are_parsed_once(spark):
+    # Made-up rows for the test, one of them broken on purpose.
     folder = tempfile.mkdtemp(prefix="zip-once-")
     path = os.path.join(folder, "part.zip")
     with zipfile.ZipFile(path, "w") as z:
