@@ -61,3 +61,16 @@ def test_listing_job_on_odd_rows(spark, data_dir, name, job, sql):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_dir, "odd")
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+def test_ads_are_told_apart_by_text_once(spark, capsys):
+    """Only the description differs in ad 3; ads 1 and 2 are equal, as are 4 and 5, which have none."""
+    texts = {1: "a", 2: "a", 3: "b", 4: None, 5: None}
+    rows = [(i, -58.4, -34.6, "t", d, 50.0, None, 2, 1, 1) for i, d in texts.items()]
+    names = "id long, lat double, lon double, title string, description string, surface_total double, surface_covered double"
+    ads = spark.createDataFrame(rows, f"{names}, rooms int, bedrooms int, bathrooms int")
+    repaired = L.repair(ads, text=False)
+    assert "description" not in repaired.columns
+    assert sorted(r.id for r in repaired.collect()) == [1, 3, 4]
+    repaired.explain()
+    assert "Aggregate" not in capsys.readouterr().out  # later passes read stored rows
